@@ -32,15 +32,16 @@ def placed_rows(roster: DataFrame, lookup: DataFrame) -> DataFrame:
     return with_parsed_zip(roster).join(directory, "zip", "inner")
 
 
-def shop_counts(roster: DataFrame, lookup: DataFrame, count_rows: bool = False) -> DataFrame:
-    """Medical and recreational shops per county-year.
+def shop_counts(roster: DataFrame, lookup: DataFrame, count_rows: bool = False,
+                keys: tuple[str, ...] = ("county", "year")) -> DataFrame:
+    """Medical and recreational shops per county-year (or per ``keys``).
 
     By default a row counts only when its licensee is known, so years whose files list only zips
     count 0 while their county-years still appear; ``count_rows`` counts every placed row.
     """
     rows = placed_rows(roster, lookup)
     known = F.lit(True) if count_rows else F.col("licensee").isNotNull()
-    return rows.groupBy("county", "year").agg(
+    return rows.groupBy(*keys).agg(
         *[F.count(F.when((F.col("source") == s) & known, F.lit(1))).alias(s) for s in ("med", "rec")]
     )
 
