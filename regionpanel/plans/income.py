@@ -77,9 +77,12 @@ def income_by_area(income: DataFrame, area_type: str, measures: dict[str, str],
     return rows.groupBy(*GROUP_KEYS).agg(*aggs)
 
 
-def income_profile(income: DataFrame, k: int = 3) -> DataFrame:
-    """The chosen income measures per county and year."""
-    measures = chosen_measures(income, k)
+def income_profile(income: DataFrame, k: int = 3, measures: dict[str, str] | None = None) -> DataFrame:
+    """The chosen income measures per county and year.
+
+    ``measures`` (column name to description) defaults to the top k descriptions of ``income``.
+    """
+    measures = chosen_measures(income, k) if measures is None else measures
     return income_by_area(income, "County", measures).select(
         strip_token("areaname").alias("county"), F.col("periodyear").alias("year"), *measures
     )

@@ -46,11 +46,11 @@ def age_bands(pop: DataFrame) -> DataFrame:
     )
 
 
-def band_sums(pop: DataFrame) -> DataFrame:
+def band_sums(pop: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """Per county-year sums of each measure in each band, as ``<measure>_<suffix>`` columns.
 
     One aggregation over the raw rows; county-years with no banded row are filled in from the
-    grid with zeros.
+    grid (by default the county x year grid of ``pop``) with zeros.
     """
     band = age_band("age")
     aggs = [
@@ -60,7 +60,8 @@ def band_sums(pop: DataFrame) -> DataFrame:
     ]
     sums = pop.groupBy("county", "year").agg(*aggs)
     names = [f"{m}_{SUFFIX[label]}" for m in MEASURES for label in BAND_LABELS]
-    return county_year_grid(pop).join(sums, ["county", "year"], "left").select(
+    grid = county_year_grid(pop) if grid is None else grid
+    return grid.join(sums, ["county", "year"], "left").select(
         "county", "year", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names]
     )
 
@@ -70,9 +71,12 @@ def _expected(label: str) -> Column:
     return exact_product(total, USAGE_RATES[label]).cast("long")
 
 
-def population_profile(pop: DataFrame) -> DataFrame:
-    """Wide profile per county-year: expected consumers, population by sex and band, total."""
-    sums = band_sums(pop)
+def population_profile(pop: DataFrame, grid: DataFrame | None = None) -> DataFrame:
+    """Wide profile per county-year: expected consumers, population by sex and band, total.
+
+    ``grid`` names the county-years to report; by default every county of ``pop`` in every year.
+    """
+    sums = band_sums(pop, grid)
     expected = [_expected(label).alias(f"expected_consumers_{SUFFIX[label]}") for label in BAND_LABELS]
     by_sex = [
         F.col(f"{m}_{SUFFIX[label]}")
