@@ -18,6 +18,11 @@ BROADCAST_ROW_LIMIT = 200_000
 VALUE_COLUMN_LIMIT = 1_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; one cheap job over ``df``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
@@ -25,9 +30,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     unmarked, so the join falls back to a shuffle join, where adaptive execution can still split
     skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def distinct_values(df: DataFrame, column: str, limit: int = VALUE_COLUMN_LIMIT) -> list:
@@ -91,9 +94,11 @@ def total_order(df: DataFrame, first: list[Column]) -> list[Column]:
 def first_and_last(df: DataFrame, order: list[Column], reverse: list[Column], n: int) -> DataFrame:
     """The first ``n`` and last ``n`` rows of ``df`` in ``order``, with their 1-based ``position``.
 
-    With at most 2n rows all are returned. Both ends are distributed top-k scans (each partition
-    keeps n rows), so no task ever sees the whole table.
+    With at most 2n rows all are returned. ``df`` is first written to the session's checkpoint
+    folder, so the count and both ends read it instead of recomputing it. Both ends are
+    distributed top-k scans (each partition keeps n rows), so no task ever sees the whole table.
     """
+    df = df.checkpoint(eager=True)
     total = df.count()
     head = df.orderBy(*order).limit(n)
     head = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))

@@ -23,7 +23,7 @@ TREES = 200
 SEED = 42
 # MLlib caps tree depth at 30; with one row per leaf allowed, the trees grow until pure.
 MAX_DEPTH = 30
-MAX_BINS = 256
+MAX_BINS = 128
 FOLDS = 3
 
 

@@ -32,16 +32,25 @@ def county_year_grid(pop: DataFrame) -> DataFrame:
     )
 
 
-def age_bands(pop: DataFrame) -> DataFrame:
-    """Population per county, year and band on the full county x year x band grid."""
-    sums = (
-        pop.select("county", "year", age_band("age").alias("band"), *MEASURES)
-        .where(F.col("band").isNotNull())
+def banded_sums(pop: DataFrame) -> DataFrame:
+    """Sums of the three measures per (county, year, band) over rows that have a band.
+
+    The band is computed once per row in a projection, and the aggregation reduces each
+    partition to a few rows per county-year before the shuffle.
+    """
+    lowest, highest = AGE_BANDS[0][2], AGE_BANDS[-1][3]
+    return (
+        pop.where(F.col("age").between(lowest, highest))
+        .select("county", "year", age_band("age").alias("band"), *MEASURES)
         .groupBy("county", "year", "band")
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
     )
+
+
+def age_bands(pop: DataFrame) -> DataFrame:
+    """Population per county, year and band on the full county x year x band grid."""
     grid = county_year_grid(pop).withColumn("band", F.explode(F.array(*map(F.lit, BAND_LABELS))))
-    return grid.join(sums, ["county", "year", "band"], "left").select(
+    return grid.join(banded_sums(pop), ["county", "year", "band"], "left").select(
         "county", "year", "band", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES]
     )
 
@@ -49,19 +58,18 @@ def age_bands(pop: DataFrame) -> DataFrame:
 def band_sums(pop: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """Per county-year sums of each measure in each band, as ``<measure>_<suffix>`` columns.
 
-    One aggregation over the raw rows; county-years with no banded row are filled in from the
-    grid (by default the county x year grid of ``pop``) with zeros.
+    The (county, year, band) sums are spread to columns by a second aggregation over those few
+    rows; county-years with no banded row are filled in from the grid (by default the
+    county x year grid of ``pop``) with zeros.
     """
-    band = age_band("age")
-    aggs = [
-        F.sum(F.when(band == label, F.col(m))).alias(f"{m}_{SUFFIX[label]}")
+    names = [f"{m}_{SUFFIX[label]}" for m in MEASURES for label in BAND_LABELS]
+    wide = banded_sums(pop).groupBy("county", "year").agg(*[
+        F.sum(F.when(F.col("band") == label, F.col(m))).alias(f"{m}_{SUFFIX[label]}")
         for m in MEASURES
         for label in BAND_LABELS
-    ]
-    sums = pop.groupBy("county", "year").agg(*aggs)
-    names = [f"{m}_{SUFFIX[label]}" for m in MEASURES for label in BAND_LABELS]
+    ])
     grid = county_year_grid(pop) if grid is None else grid
-    return grid.join(sums, ["county", "year"], "left").select(
+    return grid.join(wide, ["county", "year"], "left").select(
         "county", "year", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names]
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..functions.columns import as_text
 from ..operators.relational import first_and_last, page_of
 from .panel import county_panel, panel_inputs
@@ -27,6 +28,7 @@ def _all_columns(df: DataFrame, descending: bool = False):
 
 def preview(panel: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first and last ``rows`` rows by county, year and then every other column."""
+    storage.storage_root(panel.sparkSession)
     return first_and_last(panel, _all_columns(panel), _all_columns(panel, descending=True), rows)
 
 

@@ -11,8 +11,9 @@ table row. Their layout depends on the file:
 - ``licensee_zip``: row 0 the header; cell 0 is 'licensee\\nzip'; page-break rows recur.
 - ``licensee_block``: no header; cell 0 is 'licensee\\naddress\\ncity\\nzip'.
 
-The per-file facts (tags, layout, header) are one row per file. They are broadcast to the cell rows
-after a size check, so a file holding most of the rows never lands in one join task.
+A file's tags and layout are pure functions of its path, computed on each row. Only the header
+needs a lookup: the header rows (one per file) are broadcast to the cell rows after a size check,
+so a file holding most of the rows never lands in one join task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
-from ..operators.relational import broadcast_if_small
+from ..operators.relational import fits_broadcast
 from ..sources.catalog import load
 
 ROSTER_FIELDS = ["licensee", "dba", "license_num", "address", "city", "zip"]
@@ -106,17 +107,16 @@ def _by_layout(layout: Column, attribute: str, cast: str) -> Column:
     return expr
 
 
-def file_info(cells: DataFrame, table_layouts: dict[str, str] | None = None) -> DataFrame:
-    """Per-file facts: tags, layout, title and header rows, and the header cells in force.
-
-    The header in force is the file's own header row, or for a borrowing layout the header row of
-    the named file in the same folder.
-    """
+def with_file_facts(cells: DataFrame, table_layouts: dict[str, str] | None = None) -> DataFrame:
+    """Cell rows with their file's tags and layout facts, all pure functions of the path."""
     table_layouts = TABLE_LAYOUTS if table_layouts is None else table_layouts
-    tags = file_tags(cells)
-    layout = _layout_of(F.col("file_path"), F.col("stem"), table_layouts)
-    files = tags.select(
+    stem = file_stem("file_path")
+    layout = _layout_of(F.col("file_path"), stem, table_layouts)
+    return cells.select(
         "*",
+        stem.alias("stem"),
+        source_of(stem).alias("source"),
+        year_of(stem).alias("year"),
         file_folder("file_path").alias("folder"),
         layout.alias("layout"),
     ).select(
@@ -125,27 +125,52 @@ def file_info(cells: DataFrame, table_layouts: dict[str, str] | None = None) ->
         _by_layout(F.col("layout"), "header_row", "int").alias("header_row"),
         _by_layout(F.col("layout"), "header_from", "string").alias("header_from"),
     )
-    # Header rows are row 0 or 1, so only the first rows of each file are scanned for them.
-    first_rows = cells.where(F.col("row_no") <= 1).select("file_path", "row_no", "cells")
-    own = (
-        first_rows.join(files.select("file_path", "folder", "stem", "header_row"), "file_path")
-        .where(F.col("row_no") == F.col("header_row"))
-        .select("folder", "stem", F.col("cells").alias("header"))
+
+
+# Highest row number any layout keeps its header on; a plain bound the Parquet reader can use.
+MAX_HEADER_ROW = max(l.header_row for l in LAYOUTS.values() if l.header_row is not None)
+
+
+def header_rows(facts: DataFrame) -> DataFrame:
+    """The header row of every file that has one: file_path, folder, stem and header cells."""
+    return facts.where(
+        (F.col("row_no") <= MAX_HEADER_ROW) & (F.col("row_no") == F.col("header_row"))
+    ).select(
+        "file_path", "folder", "stem", F.col("cells").alias("header")
     )
-    with_own = files.join(own, ["folder", "stem"], "left")
-    lender = own.select(
-        F.col("folder"), F.col("stem").alias("header_from"), F.col("header").alias("lent_header")
+
+
+def with_headers(facts: DataFrame, headers: DataFrame) -> DataFrame:
+    """Adds ``header``: the file's own header row, or the one it borrows from a file in its folder.
+
+    ``headers`` has one row per file and is broadcast after a size check, so the cell rows are
+    joined where they are, without a shuffle, even when one file holds most of them.
+    """
+    own = headers.select("file_path", F.col("header").alias("_own"))
+    lent = headers.groupBy("folder", F.col("stem").alias("header_from")).agg(F.min("header").alias("_lent"))
+    if fits_broadcast(headers):
+        own, lent = F.broadcast(own), F.broadcast(lent)
+    return (
+        facts.join(own, "file_path", "left")
+        .join(lent, ["folder", "header_from"], "left")
+        .withColumn("header", F.coalesce(F.col("_own"), F.col("_lent")))
+        .drop("_own", "_lent")
     )
-    return with_own.join(lender, ["folder", "header_from"], "left").select(
-        "file_path", "stem", "source", "year", "layout", "title_row", "header_row",
-        F.coalesce(F.col("header"), F.col("lent_header")).alias("header"),
+
+
+def file_info(cells: DataFrame, table_layouts: dict[str, str] | None = None) -> DataFrame:
+    """Per-file facts: tags, layout, title and header rows, and the header cells in force."""
+    facts = with_file_facts(cells, table_layouts)
+    files = facts.drop("row_no", "cells").dropDuplicates(["file_path"])
+    return with_headers(files, header_rows(facts)).select(
+        "file_path", "stem", "source", "year", "layout", "title_row", "header_row", "header"
     )
 
 
 def classify_rows(cells: DataFrame, table_layouts: dict[str, str] | None = None) -> DataFrame:
     """Cell rows with their file facts and ``kind``: null for a shop row, else the junk kind."""
-    info = broadcast_if_small(file_info(cells, table_layouts))
-    rows = cells.join(info, "file_path")
+    facts = with_file_facts(cells, table_layouts)
+    rows = with_headers(facts, header_rows(facts))
     first_cell = F.get(F.col("cells"), 0)
     after_header = F.col("row_no") > F.greatest(
         F.coalesce(F.col("header_row"), F.lit(-1)), F.coalesce(F.col("title_row"), F.lit(-1))
