@@ -162,7 +162,7 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The panel version is written first and the model set is computed from that written version,
     so the two always agree and the model set's plan does not repeat the panel's. Each table is
-    switched to its new version by one pointer rename.
+    switched to its new version by one new pointer file.
     """
     panel_path = panel_table(spark, source_dir)
     panel_version = storage.write_version(county_panel(panel_inputs(spark, source_dir)), panel_path)

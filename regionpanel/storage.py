@@ -1,9 +1,9 @@
 """Stored tables that are replaced whole, and the folder they live in.
 
-A stored table is a folder holding one sub-folder per written version and a small ``_CURRENT``
-file naming the version readers should use. Writing a version never touches the one readers see;
-the switch is a single rename of ``_CURRENT``, so a reader gets either the old or the new rows,
-never a mix. A writer that stops half way leaves an unreferenced version folder and the old
+A stored table is a folder holding one sub-folder per written version and numbered pointer
+files ``_CURRENT-<n>``, each naming a version; readers use the one with the highest number.
+Writing a version never touches the one readers see, and the switch is the creation of one small
+pointer file, so a reader gets either the old or the new rows, never a mix. A writer that stops half way leaves an unreferenced version folder and the old
 pointer in place, so rerunning the job gives the same table as one uninterrupted run.
 
 All paths go through the Hadoop FileSystem API of the session, so the same code works on a local
@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _POINTER = "_CURRENT"
 
+# Layout version of job folders; stream checkpoints and stored state of an older layout are
+# never resumed from.
+STATE_LAYOUT = "v1"
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -43,7 +47,7 @@ def storage_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """A folder for one job's stored tables and stream checkpoints over one set of sources."""
     key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{storage_root(spark)}/regionpanel/{job}/{key}"
+    return f"{storage_root(spark)}/regionpanel/{STATE_LAYOUT}/{job}/{key}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,13 +62,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _pointers(spark: SparkSession, table: str) -> list[int]:
+    fs, _, jvm = _fs(spark, table)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-*"))
+    numbers = []
+    for status in found or []:
+        suffix = status.getPath().getName()[len(_POINTER) + 1:]
+        if suffix.isdigit():
+            numbers.append(int(suffix))
+    return sorted(numbers)
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """The version folder readers of ``table`` should use, or None before the first write."""
-    fs, _, jvm = _fs(spark, table)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}")
-    if not fs.exists(pointer):
+    numbers = _pointers(spark, table)
+    if not numbers:
         return None
-    stream = fs.open(pointer)
+    fs, _, jvm = _fs(spark, table)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-{numbers[-1]:012d}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         name = reader.readLine()
@@ -83,24 +98,29 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return f"{table}/{version}"
 
 
-def commit_version(spark: SparkSession, table: str, version_path: str) -> None:
-    """Makes ``version_path`` the version readers of ``table`` see, with one rename."""
+def commit_version(spark: SparkSession, table: str, version_path: str, attempts: int = 20) -> None:
+    """Makes ``version_path`` the version readers of ``table`` see.
+
+    Each commit creates the next numbered pointer file, never overwriting one, and readers follow
+    the highest number. Creating a file that already exists fails, so two writers racing for the
+    same number cannot both win; the loser takes the next number.
+    """
     fs, _, jvm = _fs(spark, table)
-    Path = jvm.org.apache.hadoop.fs.Path
     name = version_path.rstrip("/").rsplit("/", 1)[-1]
-    staged = Path(f"{table}/_pointer-{uuid.uuid4().hex}")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    final = Path(f"{table}/{_POINTER}")
-    renamed = fs.rename(staged, final)
-    if not renamed:
-        # Some file systems refuse to rename over an existing file; fall back to replace.
-        fs.delete(final, False)
-        if not fs.rename(staged, final):
-            raise RuntimeError(f"could not switch {table} to {name}")
+    for _ in range(attempts):
+        numbers = _pointers(spark, table)
+        following = (numbers[-1] + 1) if numbers else 1
+        pointer = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-{following:012d}")
+        try:
+            out = fs.create(pointer, False)
+        except Exception:
+            continue
+        try:
+            out.write(bytearray(name.encode("utf-8")))
+        finally:
+            out.close()
+        return
+    raise RuntimeError(f"could not switch {table} to {name}")
 
 
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:

@@ -6,7 +6,8 @@ sales sums and row count, and the tax sums and row count. Those totals are all t
 simply updates its county-month. Each micro-batch emits the updated county-months, which replace
 their previous values in a stored table; the values are totals, not increments, so a replayed batch
 writes the same rows again. The aggregation state lives in the stream checkpoint, so a restart
-resumes without counting anything twice.
+resumes without counting anything twice. After each batch the yearly result table is rebuilt from
+the stored totals and replaced, so it is always current.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from ..plans.revenue import (
 from .common import file_stream, run_to_completion
 
 TOTALS = SALES_AMOUNTS + ["sales_rows"] + TAX_AMOUNTS + ["tax_rows"]
+RESULT_SCHEMA = (
+    "county string, year int, med_sales bigint, rec_sales bigint, med_tax_rev bigint, rec_tax_rev bigint"
+)
 TOTALS_SCHEMA = (
     "county string, month_start date, med_sales bigint, rec_sales bigint, sales_rows bigint, "
     "med_tax_rev bigint, rec_tax_rev bigint, tax_rows bigint"
@@ -55,17 +59,18 @@ def annual_from_stored_totals(totals: DataFrame) -> DataFrame:
 def maintain_annual_revenue(spark: SparkSession, sales: DataFrame, tax: DataFrame, folder: str) -> DataFrame:
     """Runs the two streams to completion and returns yearly revenue over all rows so far."""
     table = f"{folder}/month_totals"
+    result_table = f"{folder}/annual_revenue"
 
     def merge(updated: DataFrame, batch_id: int) -> None:
         current = storage.read_table(spark, table, TOTALS_SCHEMA)
-        rows = updated if current is None else current.join(updated.select(*MONTH_KEYS), MONTH_KEYS, "left_anti").unionByName(updated)
+        rows = updated if current is None else current.join(
+            updated.select(*MONTH_KEYS), MONTH_KEYS, "left_anti").unionByName(updated)
         storage.replace_table(rows, table)
+        storage.replace_table(annual_from_stored_totals(storage.read_table(spark, table, TOTALS_SCHEMA)), result_table)
 
     run_to_completion(month_totals_stream(sales, tax), merge, f"{folder}/checkpoint", output_mode="update")
-    totals = storage.read_table(spark, table, TOTALS_SCHEMA)
-    if totals is None:
-        totals = spark.createDataFrame([], TOTALS_SCHEMA)
-    return annual_from_stored_totals(totals)
+    result = storage.read_table(spark, result_table, RESULT_SCHEMA)
+    return result if result is not None else spark.createDataFrame([], RESULT_SCHEMA)
 
 
 def annual_revenue_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:

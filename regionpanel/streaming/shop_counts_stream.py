@@ -10,8 +10,8 @@ so each micro-batch:
    file's header, from all landed rows of those files (partition-pruned reads);
 3. replaces those files' per-(file, county, year) counts in a stored contributions table.
 
-The result is the sum of the contributions per county and year, equal to ``shop_counts`` over the
-rows landed so far. Work per batch grows with the files it touches, not with the whole table.
+After each batch the result table (the contributions summed per county and year) is replaced
+too, so it always equals ``shop_counts`` over the rows landed so far. Work per batch grows with the files it touches, not with the whole table.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from .common import file_stream, run_to_completion
 
 CONTRIB_SCHEMA = "file_path string, county string, year int, med bigint, rec bigint"
 FILES_SCHEMA = "file_path string"
+RESULT_SCHEMA = "county string, year int, med bigint, rec bigint"
 
 
 def _file_key(path_col: str = "file_path"):
@@ -66,6 +67,7 @@ def maintain_shop_counts(spark: SparkSession, cells: DataFrame, lookup: DataFram
     landed_root = f"{folder}/landed"
     contrib_table = f"{folder}/contributions"
     files_table = f"{folder}/files"
+    result_table = f"{folder}/shop_counts"
     landed_schema = T.StructType(
         SOURCE_SCHEMAS["license_cells"].fields
         + [T.StructField("batch", T.IntegerType()), T.StructField("file_key", T.StringType())]
@@ -95,13 +97,17 @@ def maintain_shop_counts(spark: SparkSession, cells: DataFrame, lookup: DataFram
         kept = None if current is None else current.where(~F.col("file_path").isin(sorted(affected)))
         rows = fresh if kept is None else kept.unionByName(fresh)
         storage.replace_table(rows, contrib_table)
+        storage.replace_table(county_totals(storage.read_table(spark, contrib_table, CONTRIB_SCHEMA)), result_table)
 
     run_to_completion(cells, handle, f"{folder}/checkpoint")
-    contrib = storage.read_table(spark, contrib_table, CONTRIB_SCHEMA)
-    if contrib is None:
-        contrib = spark.createDataFrame([], CONTRIB_SCHEMA)
-    return contrib.groupBy("county", "year").agg(F.sum("med").cast("long").alias("med"),
-                                                 F.sum("rec").cast("long").alias("rec"))
+    result = storage.read_table(spark, result_table, RESULT_SCHEMA)
+    return result if result is not None else spark.createDataFrame([], RESULT_SCHEMA)
+
+
+def county_totals(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("county", "year").agg(
+        F.sum("med").cast("long").alias("med"), F.sum("rec").cast("long").alias("rec")
+    )
 
 
 def shop_counts_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
