@@ -82,11 +82,17 @@ def fit_linear(train: DataFrame):
 
 
 def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED):
-    """Random forest regression considering every feature at each split."""
+    """Random forest regression considering every feature at each split.
+
+    The trees grow deep, so each row's current node is cached between levels (periodically
+    checkpointed to the session's checkpoint folder) instead of re-walking every tree per level.
+    """
+    storage.storage_root(train.sparkSession)
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="label", predictionCol="predicted", numTrees=trees,
         seed=seed, featureSubsetStrategy="all", maxDepth=MAX_DEPTH, maxBins=MAX_BINS,
         minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
+        cacheNodeIds=True, checkpointInterval=10,
     )
     return rf.fit(assembled(train))
 
