@@ -117,3 +117,38 @@ def log_class(value: str | Column, lo: str | Column, hi: str | Column, classes:
 def as_text(c: str | Column) -> Column:
     """A value as text: integers in plain decimal, doubles in shortest round-trip form."""
     return col(c).cast("string")
+
+
+def zero_pad(c: str | Column, width: int = 2) -> Column:
+    """Left-pads text with zeros to ``width``; longer text is kept whole (``lpad`` alone cuts it)."""
+    t = col(c).cast("string")
+    return F.when(F.length(t) >= width, t).otherwise(F.lpad(t, width, "0"))
+
+
+def split_pick(c: str | Column, sep: str, index: int) -> Column:
+    """The ``index``-th piece (1-based; negative counts from the end) of text split on ``sep``.
+
+    Null when the piece does not exist.
+    """
+    pieces = F.split(col(c), sep)
+    if index == 0:
+        raise ValueError("index is 1-based")
+    if index > 0:
+        return F.get(pieces, index - 1)
+    return F.when(F.size(pieces) >= -index, F.element_at(pieces, index))
+
+
+def zero_non_finite(c: str | Column) -> Column:
+    """Null, NaN and positive or negative infinity become 0; other values pass through."""
+    v = col(c)
+    bad = v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
+    return F.when(bad, F.lit(0.0)).otherwise(v)
+
+
+def recode(c: str | Column, mapping: dict) -> Column:
+    """Rewrites the values named in ``mapping``; other values, and null, pass through."""
+    v = col(c)
+    expr = v
+    for old, new in mapping.items():
+        expr = F.when(v == F.lit(old), F.lit(new)).otherwise(expr)
+    return expr

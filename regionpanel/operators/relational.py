@@ -133,3 +133,37 @@ def union_tagged(named: dict[str, DataFrame], tag_col: str) -> DataFrame:
     """Unions frames with different columns by name, recording each row's source in ``tag_col``."""
     tagged = [df.withColumn(tag_col, F.lit(name)) for name, df in named.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+
+def normalize_headers(df: DataFrame, cut_at: str | None = None) -> DataFrame:
+    """Column names lower-cased with spaces as '_'; with ``cut_at``, each name is first cut
+    before that text. Names that collide after the change are rejected."""
+    names = []
+    for c in df.columns:
+        name = c.split(cut_at, 1)[0] if cut_at else c
+        names.append(name.lower().replace(" ", "_"))
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after normalising: {names}")
+    return df.toDF(*names)
+
+
+def project_by_position(df: DataFrame, start: int, stop: int | None = None,
+                        names: list[str] | None = None) -> DataFrame:
+    """The columns at positions ``start:stop`` (Python slice rules), renamed to ``names`` if given."""
+    picked = df.select(*[F.col(f"`{c}`") for c in df.columns[start:stop]])
+    return picked.toDF(*names) if names else picked
+
+
+def project_by_pattern(df: DataFrame, contains: str | None = None, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """The columns whose name contains ``contains`` (all when None), without those in ``exclude``."""
+    cols = [c for c in df.columns if (contains is None or contains in c) and c not in exclude]
+    return df.select(*[F.col(f"`{c}`") for c in cols])
+
+
+def left_join_suffixed(left: DataFrame, right: DataFrame, on: list[str],
+                       suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Left join on equal ``on`` columns; other names present on both sides get the suffixes."""
+    clash = (set(left.columns) & set(right.columns)) - set(on)
+    lx = left.select(*[F.col(f"`{c}`").alias(c + suffixes[0] if c in clash else c) for c in left.columns])
+    ry = right.select(*[F.col(f"`{c}`").alias(c + suffixes[1] if c in clash else c) for c in right.columns])
+    return lx.join(ry, on, "left")

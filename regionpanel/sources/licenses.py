@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import col
+from ..functions.columns import col, recode
 from ..operators.relational import fits_broadcast
 from ..sources.catalog import load
 
@@ -73,8 +73,7 @@ def file_folder(path: str | Column) -> Column:
 
 def source_of(stem: str | Column) -> Column:
     """First three characters of the stem, with 'ret' (retail) rewritten to 'rec'."""
-    prefix = F.substring(col(stem), 1, 3)
-    return F.when(prefix == "ret", F.lit("rec")).otherwise(prefix)
+    return recode(F.substring(col(stem), 1, 3), {"ret": "rec"})
 
 
 def year_of(stem: str | Column) -> Column:
