@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import storage_root
+
 # Largest number of rows a side may have to be broadcast by ``broadcast_if_small``.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -98,6 +100,7 @@ def first_and_last(df: DataFrame, order: list[Column], reverse: list[Column], n:
     folder, so the count and both ends read it instead of recomputing it. Both ends are
     distributed top-k scans (each partition keeps n rows), so no task ever sees the whole table.
     """
+    storage_root(df.sparkSession)
     df = df.checkpoint(eager=True)
     total = df.count()
     head = df.orderBy(*order).limit(n)
