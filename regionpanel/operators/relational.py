@@ -37,14 +37,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 def distinct_values(df: DataFrame, column: str, limit: int = VALUE_COLUMN_LIMIT) -> list:
     """The sorted distinct non-null values of ``column``, failing beyond ``limit`` values."""
-    found = (
-        df.where(F.col(column).isNotNull())
-        .agg(F.array_sort(F.collect_set(column)).alias("v"))
-        .first()["v"]
-    )
+    found = [
+        r[0]
+        for r in df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    ]
     if len(found) > limit:
-        raise ValueError(f"{column} has {len(found)} distinct values, more than {limit}")
-    return list(found)
+        raise ValueError(f"{column} has more than {limit} distinct values")
+    return sorted(found)
 
 
 def one_hot(df: DataFrame, columns: list[str], values: dict[str, list] | None = None) -> DataFrame:

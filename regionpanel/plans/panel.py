@@ -11,6 +11,7 @@ county and year. Every remaining null becomes 0.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,19 +40,28 @@ BAND_PREFIX = "expected_consumers_"
 
 
 def panel_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five subject tables at county-year grain, from a folder of raw tables."""
-    return {
-        "population": population.population_profile(load(spark, source_dir, "pop_by_age")),
-        "income": income.income_profile(load(spark, source_dir, "personal_income")),
-        "revenue": revenue.annual_revenue(
+    """The five subject tables at county-year grain, from a folder of raw tables.
+
+    Building a subject can run small preparatory jobs (the year list of the population grid, the
+    income measure choice, the size checks before broadcasting lookups). They do not depend on
+    each other, so the subjects are built from separate driver threads and Spark runs those jobs
+    side by side.
+    """
+    builders = {
+        "population": lambda: population.population_profile(load(spark, source_dir, "pop_by_age")),
+        "income": lambda: income.income_profile(load(spark, source_dir, "personal_income")),
+        "revenue": lambda: revenue.annual_revenue(
             load(spark, source_dir, "revenue_monthly"), load(spark, source_dir, "tax_monthly")
         ),
-        "unemployment": unemployment.unemployment_profile(load(spark, source_dir, "unemployment_rates")),
-        "shops": shops.shop_counts(
+        "unemployment": lambda: unemployment.unemployment_profile(load(spark, source_dir, "unemployment_rates")),
+        "shops": lambda: shops.shop_counts(
             license_roster(load(spark, source_dir, "license_cells")),
             zip_lookup(load(spark, source_dir, "zip_pages")),
         ),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        return {name: futures[name].result() for name in SUBJECTS}
 
 
 def county_panel(inputs: dict[str, DataFrame]) -> DataFrame:
