@@ -46,6 +46,7 @@ def _cells(spark, rows):
 
 
 def test_layouts_and_junk(spark):
+    # Shop rows, names and zips below are made up for the test.
     header = ["Licensee", "DBA", "License Type ", "License #", "Street Address", "City", "ZIP"]
     shop = ["A Co", "A", "Center", "402M-1", "1 Main", "Town", "10001"]
     rows = [
@@ -83,6 +84,7 @@ def test_layouts_and_junk(spark):
 
 
 def test_count_rows_and_null_licensees(spark):
+    # Made-up roster rows without licensees, as in files that list only zips.
     roster = spark.createDataFrame(
         [("f", i, "med", 2015, None, None, None, None, None, "10001") for i in range(3)],
         "file_path string, row_no int, source string, year int, licensee string, dba string, "
@@ -96,6 +98,7 @@ def test_count_rows_and_null_licensees(spark):
 def test_zip_lookup_uses_latest_fetch_and_decodes(spark):
     import datetime as dt
 
+    # A made-up directory page with the same table layout as the fetched pages.
     def page(county):
         return ("<html><table><tr><td>t</td></tr><tr><td>n</td></tr><tr><td>h</td></tr>"
                 f"<tr><td><a href='x'>10001</a></td><td> Town </td><td>{county}</td><td>m</td></tr>"
