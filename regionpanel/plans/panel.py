@@ -157,6 +157,33 @@ def top_sales_per_shop(features: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def county_growth(features: DataFrame) -> DataFrame:
+    """Year-over-year change per county in expected consumers, total revenue and shops.
+
+    Repeated panel rows of one county-year carry the same consumers, revenue and shop counts, so
+    each county-year is first reduced to one row (the largest value). A year is compared with the
+    year just before it; when that year is missing the changes are null. The window holds one
+    county's years, a few dozen rows.
+    """
+    per_year = features.groupBy(*KEYS).agg(
+        F.max("total_expected_consumers").alias("total_expected_consumers"),
+        F.max("total_rev").alias("total_rev"),
+        F.max(F.col("med") + F.col("rec")).alias("shops"),
+    )
+    by_year = Window.partitionBy("county").orderBy("year")
+    measures = ["total_expected_consumers", "total_rev", "shops"]
+    prior = per_year.select(
+        "*",
+        F.lag("year").over(by_year).alias("_prev_year"),
+        *[F.lag(m).over(by_year).alias(f"_prev_{m}") for m in measures],
+    )
+    consecutive = F.col("_prev_year") == F.col("year") - 1
+    return prior.select(
+        *KEYS, *measures,
+        *[F.when(consecutive, F.col(m) - F.col(f"_prev_{m}")).alias(f"{m}_change") for m in measures],
+    )
+
+
 # Stored tables.
 
 def panel_table(spark: SparkSession, source_dir: str) -> str:
@@ -224,6 +251,10 @@ def market_totals_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame
     return market_totals_by_year(market_features_job(spark, source_dir))
 
 
+def county_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return county_growth(market_features_job(spark, source_dir))
+
+
 def top_sales_per_shop_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_sales_per_shop(market_features_job(spark, source_dir))
 
@@ -338,3 +369,20 @@ def _coverage_sql() -> str:
 
 
 PANEL_COVERAGE_SQL = _coverage_sql()
+
+COUNTY_GROWTH_SQL = f"""
+WITH y AS (
+  SELECT county, year, max(total_expected_consumers) AS total_expected_consumers,
+         max(total_rev) AS total_rev, max(med + rec) AS shops
+  FROM ({MARKET_FEATURES_SQL}) GROUP BY county, year
+), p AS (
+  SELECT *, lag(year) OVER w AS py, lag(total_expected_consumers) OVER w AS pc,
+         lag(total_rev) OVER w AS pr, lag(shops) OVER w AS ps
+  FROM y WINDOW w AS (PARTITION BY county ORDER BY year)
+)
+SELECT county, year, total_expected_consumers, total_rev, shops,
+       CASE WHEN py = year - 1 THEN total_expected_consumers - pc END AS total_expected_consumers_change,
+       CASE WHEN py = year - 1 THEN total_rev - pr END AS total_rev_change,
+       CASE WHEN py = year - 1 THEN shops - ps END AS shops_change
+FROM p
+"""

@@ -16,6 +16,7 @@ CASES = [
     (panel.unserved_markets_job, panel.UNSERVED_MARKETS_SQL),
     (panel.market_totals_by_year_job, panel.MARKET_TOTALS_BY_YEAR_SQL),
     (panel.top_sales_per_shop_job, panel.TOP_SALES_PER_SHOP_SQL),
+    (panel.county_growth_job, panel.COUNTY_GROWTH_SQL),
     (mapping.log_bins_job, mapping.LOG_BINS_SQL),
     (mapping.map_feed_job, mapping.MAP_FEED_SQL),
     (mapping.shape_vertices_job, mapping.SHAPE_VERTICES_SQL),
@@ -114,3 +115,14 @@ def test_shape_rings(spark):
     )
     got = [(r.ring, r.vertex_no) for r in mapping.shape_vertices(df).orderBy("vertex_no").collect()]
     assert got == [(0, 0), (0, 1), (1, 3)]
+
+
+def test_growth_needs_the_year_before(spark):
+    df = spark.createDataFrame(
+        [("a", 2017, 10, 100, 1, 1), ("a", 2018, 15, 90, 2, 1), ("a", 2020, 20, 50, 0, 0),
+         ("a", 2018, 15, 90, 2, 1)],
+        "county string, year int, total_expected_consumers long, total_rev long, med long, rec long",
+    )
+    got = {r.year: (r.total_expected_consumers_change, r.total_rev_change, r.shops_change)
+           for r in panel.county_growth(df).collect()}
+    assert got == {2017: (None, None, None), 2018: (5, -10, 1), 2020: (None, None, None)}
