@@ -184,6 +184,20 @@ def county_growth(features: DataFrame) -> DataFrame:
     )
 
 
+def revenue_per_capita(features: DataFrame) -> DataFrame:
+    """Revenue per resident and per expected consumer for each panel row.
+
+    A ratio is null when its divisor is 0 (no population or no expected consumers).
+    """
+    rev = F.col("total_rev").cast("double")
+    return features.select(
+        *KEYS, "total_rev", "global_total_pop", "total_expected_consumers",
+        F.when(F.col("global_total_pop") != 0, rev / F.col("global_total_pop")).alias("revenue_per_resident"),
+        F.when(F.col("total_expected_consumers") != 0, rev / F.col("total_expected_consumers"))
+        .alias("revenue_per_consumer"),
+    )
+
+
 # Stored tables.
 
 def panel_table(spark: SparkSession, source_dir: str) -> str:
@@ -251,6 +265,10 @@ def market_totals_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame
     return market_totals_by_year(market_features_job(spark, source_dir))
 
 
+def revenue_per_capita_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_per_capita(market_features_job(spark, source_dir))
+
+
 def county_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return county_growth(market_features_job(spark, source_dir))
 
@@ -386,3 +404,11 @@ SELECT county, year, total_expected_consumers, total_rev, shops,
        CASE WHEN py = year - 1 THEN shops - ps END AS shops_change
 FROM p
 """
+
+REVENUE_PER_CAPITA_SQL = f"""
+SELECT county, year, total_rev, global_total_pop, total_expected_consumers,
+       CASE WHEN global_total_pop <> 0 THEN total_rev::DOUBLE / global_total_pop END AS revenue_per_resident,
+       CASE WHEN total_expected_consumers <> 0 THEN total_rev::DOUBLE / total_expected_consumers END
+         AS revenue_per_consumer
+FROM ({MARKET_FEATURES_SQL})
+"""

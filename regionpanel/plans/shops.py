@@ -73,6 +73,38 @@ def approx_distinct_shops(roster: DataFrame, lookup: DataFrame, rsd: float = 0.0
     )
 
 
+def shop_turnover(roster: DataFrame, lookup: DataFrame) -> DataFrame:
+    """License numbers per county between consecutive roster years: new, kept and gone.
+
+    Shops are the distinct license numbers placed in a county in a year (rows without a number,
+    as in files that list only zips, drop out). Each year is compared with the year before it:
+    ``new`` are numbers absent the year before, ``kept`` present in both, ``gone`` present the year
+    before and absent now. The comparison is a full outer join of (county, year, number) with the
+    same set shifted one year on, so it shuffles on the license number and no county is gathered
+    into one task.
+    """
+    shops_by_year = (
+        placed_rows(roster, lookup).where(F.col("license_num").isNotNull())
+        .select("county", "year", "license_num").distinct()
+    )
+    years = shops_by_year.select("county", "year").distinct()
+    now = shops_by_year.withColumn("_now", F.lit(True))
+    before = shops_by_year.select(
+        "county", (F.col("year") + 1).alias("year"), "license_num"
+    ).withColumn("_before", F.lit(True))
+    both = now.join(before, ["county", "year", "license_num"], "full")
+    counts = both.groupBy("county", "year").agg(
+        F.count(F.when(F.col("_now") & F.col("_before").isNull(), F.lit(1))).alias("new"),
+        F.count(F.when(F.col("_now") & F.col("_before"), F.lit(1))).alias("kept"),
+        F.count(F.when(F.col("_now").isNull() & F.col("_before"), F.lit(1))).alias("gone"),
+    )
+    # Only years with listed shops are reported; a year after the last listing is not.
+    return years.join(counts, ["county", "year"], "left").select(
+        "county", "year", F.col("new").alias("new_shops"), F.col("kept").alias("kept_shops"),
+        F.col("gone").alias("gone_shops"),
+    )
+
+
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         license_roster(load(spark, source_dir, "license_cells")),
@@ -100,6 +132,10 @@ def license_zip_match_summary_job(spark: SparkSession, source_dir: str) -> DataF
     return license_zip_match_summary(*_inputs(spark, source_dir))
 
 
+def shop_turnover_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shop_turnover(*_inputs(spark, source_dir))
+
+
 def approx_distinct_shops_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_distinct_shops(*_inputs(spark, source_dir))
 
@@ -156,3 +192,17 @@ WITH {_PARSED_SQL}
 SELECT county, source, year, count(DISTINCT license_num)::BIGINT AS shops
 FROM placed WHERE license_num IS NOT NULL GROUP BY county, source, year
 """
+
+SHOP_TURNOVER_SQL = f"""
+WITH {_PARSED_SQL}, s AS (
+  SELECT DISTINCT county, year, license_num FROM placed WHERE license_num IS NOT NULL
+)
+SELECT y.county, y.year,
+  (SELECT count(*) FROM s a WHERE a.county = y.county AND a.year = y.year
+     AND NOT EXISTS (SELECT 1 FROM s b WHERE b.county = a.county AND b.year = a.year - 1 AND b.license_num = a.license_num))::BIGINT AS new_shops,
+  (SELECT count(*) FROM s a WHERE a.county = y.county AND a.year = y.year
+     AND EXISTS (SELECT 1 FROM s b WHERE b.county = a.county AND b.year = a.year - 1 AND b.license_num = a.license_num))::BIGINT AS kept_shops,
+  (SELECT count(*) FROM s b WHERE b.county = y.county AND b.year = y.year - 1
+     AND NOT EXISTS (SELECT 1 FROM s a WHERE a.county = b.county AND a.year = b.year + 1 AND a.license_num = b.license_num))::BIGINT AS gone_shops
+FROM (SELECT DISTINCT county, year FROM s) y
+"""

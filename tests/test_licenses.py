@@ -18,6 +18,7 @@ CASES = [
     (shops.shop_counts_all_rows_job, shops.SHOP_COUNTS_ALL_ROWS_SQL),
     (shops.unmatched_licenses_job, shops.UNMATCHED_LICENSES_SQL),
     (shops.license_zip_match_summary_job, shops.LICENSE_ZIP_MATCH_SUMMARY_SQL),
+    (shops.shop_turnover_job, shops.SHOP_TURNOVER_SQL),
 ]
 
 
@@ -108,3 +109,18 @@ def test_zip_lookup_uses_latest_fetch_and_decodes(spark):
         SOURCE_SCHEMAS["zip_pages"],
     )
     assert [tuple(r) for r in zip_pages.zip_lookup(pages).collect()] == [(10001, "Town", "A & B")]
+
+
+def test_turnover_between_years(spark):
+    # Made-up roster rows: shop 1 stays, shop 2 closes, shop 3 opens, shop 4 has no number.
+    rows = [("f", 0, "med", 2017, "x", None, "1", None, None, "10001"),
+            ("f", 1, "med", 2017, "x", None, "2", None, None, "10001"),
+            ("g", 0, "med", 2018, "x", None, "1", None, None, "10001"),
+            ("g", 1, "med", 2018, "x", None, "3", None, None, "10001"),
+            ("g", 2, "med", 2018, "x", None, None, None, None, "10001")]
+    roster = spark.createDataFrame(
+        rows, "file_path string, row_no int, source string, year int, licensee string, dba string, "
+              "license_num string, address string, city string, zip string")
+    lookup = spark.createDataFrame([(10001, "Town", "A")], "zip bigint, city string, county string")
+    got = {r.year: (r.new_shops, r.kept_shops, r.gone_shops) for r in shops.shop_turnover(roster, lookup).collect()}
+    assert got == {2017: (2, 0, 0), 2018: (1, 1, 1)}

@@ -17,6 +17,7 @@ CASES = [
     (panel.market_totals_by_year_job, panel.MARKET_TOTALS_BY_YEAR_SQL),
     (panel.top_sales_per_shop_job, panel.TOP_SALES_PER_SHOP_SQL),
     (panel.county_growth_job, panel.COUNTY_GROWTH_SQL),
+    (panel.revenue_per_capita_job, panel.REVENUE_PER_CAPITA_SQL),
     (mapping.log_bins_job, mapping.LOG_BINS_SQL),
     (mapping.map_feed_job, mapping.MAP_FEED_SQL),
     (mapping.shape_vertices_job, mapping.SHAPE_VERTICES_SQL),
