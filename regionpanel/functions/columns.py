@@ -69,11 +69,6 @@ def exact_product(count: str | Column, rate_text: str) -> Column:
     return col(count).cast("decimal(20,0)") * F.lit(rate_text).cast("decimal(4,2)")
 
 
-def truncate_to_long(c: str | Column) -> Column:
-    """Truncates a decimal or double toward zero."""
-    return col(c).cast("long")
-
-
 def parse_zip(text: str | Column) -> Column:
     """Integer zip of dirty text, 0 when unusable.
 

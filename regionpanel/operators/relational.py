@@ -87,11 +87,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     ).select(*df.columns)
 
 
-def total_order(df: DataFrame, first: list[Column]) -> list[Column]:
-    """``first`` followed by every column of ``df`` ascending, to break ties."""
-    return first + [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
-
-
 def first_and_last(df: DataFrame, order: list[Column], reverse: list[Column], n: int) -> DataFrame:
     """The first ``n`` and last ``n`` rows of ``df`` in ``order``, with their 1-based ``position``.
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,9 @@ def panel_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         ),
     }
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(build) for name, build in builders.items()}
+        # Each thread carries the caller's job group and local properties, so cancelling the
+        # caller's jobs cancels these too.
+        futures = {name: pool.submit(inheritable_thread_target(build)) for name, build in builders.items()}
         return {name: futures[name].result() for name in SUBJECTS}
 
 

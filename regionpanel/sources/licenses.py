@@ -157,15 +157,6 @@ def with_headers(facts: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def file_info(cells: DataFrame, table_layouts: dict[str, str] | None = None) -> DataFrame:
-    """Per-file facts: tags, layout, title and header rows, and the header cells in force."""
-    facts = with_file_facts(cells, table_layouts)
-    files = facts.drop("row_no", "cells").dropDuplicates(["file_path"])
-    return with_headers(files, header_rows(facts)).select(
-        "file_path", "stem", "source", "year", "layout", "title_row", "header_row", "header"
-    )
-
-
 def classify_rows(cells: DataFrame, table_layouts: dict[str, str] | None = None) -> DataFrame:
     """Cell rows with their file facts and ``kind``: null for a shop row, else the junk kind."""
     facts = with_file_facts(cells, table_layouts)
