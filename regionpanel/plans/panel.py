@@ -63,7 +63,7 @@ def panel_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         # Each thread carries the caller's job group and local properties, so cancelling the
         # caller's jobs cancels these too.
-        futures = {name: pool.submit(inheritable_thread_target(build)) for name, build in builders.items()}
+        futures = {name: pool.submit(inheritable_thread_target(spark)(build)) for name, build in builders.items()}
         return {name: futures[name].result() for name in SUBJECTS}
 
 
