@@ -2,6 +2,8 @@ import os
 import random
 import tempfile
 
+import pytest
+
 from regionpanel.plans import revenue, shops
 from regionpanel.sources.catalog import load
 from regionpanel.sources.zip_pages import zip_lookup
@@ -67,3 +69,67 @@ def test_shop_counts_stream_matches_batch_with_restart(spark, odd_dir):
     _land_in_chunks(late, work, "license_cells", 3, seed=8, start=10)
     out = shop_counts_stream.maintain_shop_counts(spark, _stream(spark, work, "license_cells"), lookup, state)
     assert rows_of_spark(out) == rows_of_spark(shops.shop_counts_job(spark, odd_dir))
+
+
+class _FailOnce:
+    """Makes the n-th stored-table replacement fail once, as a stop in the middle of a batch."""
+
+    def __init__(self, real, fail_at):
+        self.real, self.fail_at, self.calls = real, fail_at, 0
+
+    def __call__(self, *args, **kwargs):
+        self.calls += 1
+        if self.calls == self.fail_at:
+            raise RuntimeError("stopped for the test")
+        return self.real(*args, **kwargs)
+
+
+def test_annual_revenue_stream_survives_a_stop_mid_batch(spark, odd_dir, monkeypatch):
+    from regionpanel import storage
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land_in_chunks(load(spark, odd_dir, "revenue_monthly"), work, "revenue_monthly", 3, seed=15)
+    _land_in_chunks(load(spark, odd_dir, "tax_monthly"), work, "tax_monthly", 2, seed=16)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # The third replacement is the second batch's month totals: the first batch is done.
+    monkeypatch.setattr(storage, "replace_table", _FailOnce(storage.replace_table, fail_at=3))
+    with pytest.raises(Exception, match="stopped for the test"):
+        annual_revenue_stream.maintain_annual_revenue(
+            spark, _stream(spark, work, "revenue_monthly"), _stream(spark, work, "tax_monthly"), state)
+    monkeypatch.undo()
+    out = annual_revenue_stream.maintain_annual_revenue(
+        spark, _stream(spark, work, "revenue_monthly"), _stream(spark, work, "tax_monthly"), state)
+    assert_same_rows(out, duck(odd_dir), revenue.ANNUAL_REVENUE_SQL)
+
+
+def test_shop_counts_stream_survives_a_stop_mid_batch(spark, odd_dir, monkeypatch):
+    from regionpanel import storage
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land_in_chunks(load(spark, odd_dir, "license_cells"), work, "license_cells", 3, seed=17)
+    lookup = zip_lookup(load(spark, odd_dir, "zip_pages"))
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Each batch replaces the file list, the contributions and the result; stop at the second
+    # batch's contributions, after its rows were landed and its file list was written.
+    monkeypatch.setattr(storage, "replace_table", _FailOnce(storage.replace_table, fail_at=5))
+    with pytest.raises(Exception, match="stopped for the test"):
+        shop_counts_stream.maintain_shop_counts(spark, _stream(spark, work, "license_cells"), lookup, state)
+    monkeypatch.undo()
+    out = shop_counts_stream.maintain_shop_counts(spark, _stream(spark, work, "license_cells"), lookup, state)
+    assert rows_of_spark(out) == rows_of_spark(shops.shop_counts_job(spark, odd_dir))
+
+
+def test_upsert_survives_a_stop_mid_batch(spark, sf_small, monkeypatch):
+    from regionpanel import storage
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land_in_chunks(load(spark, sf_small, "revenue_monthly"), work, "revenue_monthly", 3, seed=18)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(storage, "commit_version", _FailOnce(storage.commit_version, fail_at=2))
+    with pytest.raises(Exception, match="stopped for the test"):
+        upserts.upsert_stream(spark, _stream(spark, work, "revenue_monthly"), "revenue_monthly",
+                              f"{state}/table", f"{state}/checkpoint")
+    monkeypatch.undo()
+    out = upserts.upsert_stream(spark, _stream(spark, work, "revenue_monthly"), "revenue_monthly",
+                                f"{state}/table", f"{state}/checkpoint")
+    assert_same_rows(out, duck(sf_small), upserts.REVENUE_MONTH_UPSERT_SQL)
