@@ -201,7 +201,10 @@ def revenue_per_capita(features: DataFrame) -> DataFrame:
     )
 
 
-# Stored tables.
+# Stored tables. The panel is stored partitioned by year: views of one year (maps, colour
+# classes) read only that year's files.
+PANEL_PARTITIONS = ["year"]
+
 
 def panel_table(spark: SparkSession, source_dir: str) -> str:
     return storage.job_folder(spark, "panel", source_dir) + "/county_panel"
@@ -219,8 +222,9 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     switched to its new version by one new pointer file.
     """
     panel_path = panel_table(spark, source_dir)
-    panel_version = storage.write_version(county_panel(panel_inputs(spark, source_dir)), panel_path)
-    written = spark.read.parquet(panel_version)
+    panel = county_panel(panel_inputs(spark, source_dir))
+    panel_version = storage.write_version(panel, panel_path, partition_by=PANEL_PARTITIONS)
+    written = spark.read.parquet(panel_version).select(*panel.columns)
     model_path = model_set_table(spark, source_dir)
     model_version = storage.write_version(model_set(market_features(written)), model_path)
     storage.commit_version(spark, panel_path, panel_version)
@@ -233,8 +237,14 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def county_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the panel, stores it as the new version of the panel table and returns it."""
     path = panel_table(spark, source_dir)
-    storage.replace_table(county_panel(panel_inputs(spark, source_dir)), path)
-    return storage.read_table(spark, path)
+    panel = county_panel(panel_inputs(spark, source_dir))
+    storage.replace_table(panel, path, partition_by=PANEL_PARTITIONS)
+    return stored_panel(spark, source_dir).select(*panel.columns)
+
+
+def stored_panel(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The current stored panel, partitioned by year, so a year filter reads only that year."""
+    return storage.read_table(spark, panel_table(spark, source_dir))
 
 
 def panel_duplicate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:

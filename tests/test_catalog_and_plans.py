@@ -100,3 +100,11 @@ def test_panel_keys_are_the_union_of_input_keys(spark, sf_small):
     built = panel.county_panel(inputs).select("county", "year").distinct()
     union = keys.distinct()
     assert built.exceptAll(union).count() == 0 and union.exceptAll(built).count() == 0
+
+
+def test_stored_panel_prunes_years(spark, sf_small):
+    panel.county_panel_job(spark, sf_small)
+    one_year = panel.stored_panel(spark, sf_small).where(F.col("year") == 2018)
+    plan = _plan(one_year)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert one_year.count() == panel.county_panel(panel.panel_inputs(spark, sf_small)).where("year = 2018").count()
