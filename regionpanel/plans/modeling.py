@@ -8,8 +8,11 @@ every pass of a fit reads it back instead of recomputing the panel.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -157,10 +160,15 @@ def forest_cv_score(split_df: DataFrame, folds: int = FOLDS, trees: int = TREES)
     """
     train = _train(split_df).withColumn("fold", F.pmod(F.xxhash64(*KEYS), F.lit(folds)).cast("int"))
     train = frozen(train)
-    scored = []
-    for k in range(folds):
+    spark = train.sparkSession
+
+    def fold_predictions(k: int) -> DataFrame:
         model = fit_forest(train.where(F.col("fold") != k), trees)
-        scored.append(predictions(model, train.where(F.col("fold") == k)))
+        return predictions(model, train.where(F.col("fold") == k))
+
+    # The fold fits are independent; from separate driver threads their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        scored = list(pool.map(inheritable_thread_target(spark)(fold_predictions), range(folds)))
     out_of_fold = reduce(DataFrame.unionByName, scored)
     return r_squared(out_of_fold).select(F.lit(folds).alias("folds"), "rows", "r2")
 
