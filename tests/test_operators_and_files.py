@@ -4,7 +4,6 @@ import tempfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regionpanel.functions import columns as C
