@@ -1,8 +1,9 @@
 """The zip directory: zip, city and county rows taken from fetched HTML pages.
 
 Each page's first ``<table>`` is located with regular expressions, its rows and cells are split
-with ``regexp_extract_all`` and exploded, all inside the JVM. Only the decoding of HTML entities
-in the three kept cells runs in Python, as a vectorised pandas UDF over Arrow batches.
+with ``regexp_extract_all`` and exploded, and tags are removed, all inside the JVM. Only the
+decoding of HTML entities in the three kept cells runs in Python: one vectorised pandas UDF call
+per row, over Arrow batches.
 """
 
 from __future__ import annotations
@@ -23,15 +24,21 @@ CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 TAG_PATTERN = r"(?s)<[^>]*>"
 
 
-@F.pandas_udf(T.StringType())
-def decode_entities(text: pd.Series) -> pd.Series:
-    """Decodes HTML entities and strips surrounding white space."""
-    return text.map(lambda s: None if s is None else html.unescape(s).strip())
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def decode_entities(cells: pd.Series) -> pd.Series:
+    """Decodes HTML entities in each text of an array and strips surrounding white space."""
+    def decode(texts):
+        if texts is None:
+            return None
+        return [None if t is None else html.unescape(t).strip() for t in texts]
+    return cells.map(decode)
 
 
-def cell_text(cell) -> "F.Column":
-    """A cell's text: tags removed, entities decoded, surrounding white space removed."""
-    return decode_entities(F.regexp_replace(cell, TAG_PATTERN, ""))
+def cell_texts(cells, count: int) -> "F.Column":
+    """The first ``count`` cells' texts: tags removed in the JVM, then entities decoded and
+    surrounding white space removed in one vectorised call per row."""
+    untagged = F.transform(F.slice(cells, 1, count), lambda c: F.regexp_replace(c, TAG_PATTERN, ""))
+    return decode_entities(untagged)
 
 
 def table_rows(pages: DataFrame, html_col: str = "html", skip_rows: int = 3) -> DataFrame:
@@ -50,11 +57,11 @@ def table_rows(pages: DataFrame, html_col: str = "html", skip_rows: int = 3) ->
 def zip_lookup(pages: DataFrame) -> DataFrame:
     """One row per distinct (zip, county), from the latest fetch of each page."""
     latest = latest_per_key(pages, ["page_url"], "fetched_at")
-    rows = table_rows(latest)
+    rows = table_rows(latest).select(cell_texts(F.col("cells"), 3).alias("texts"))
     parsed = rows.select(
-        cell_text(F.get(F.col("cells"), 0)).alias("zip_text"),
-        cell_text(F.get(F.col("cells"), 1)).alias("city"),
-        cell_text(F.get(F.col("cells"), 2)).alias("county"),
+        F.get(F.col("texts"), 0).alias("zip_text"),
+        F.get(F.col("texts"), 1).alias("city"),
+        F.get(F.col("texts"), 2).alias("county"),
     )
     return (
         parsed.select(F.col("zip_text").try_cast("bigint").alias("zip"), "city", "county")
