@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import storage
-from ..functions.columns import row_sum, safe_ratio
-from ..operators.relational import outer_join_all
+from ..functions.columns import row_sum, safe_ratio, strip_token
+from ..operators.relational import broadcast_if_small, outer_join_all
 from ..sources.catalog import load
 from ..sources.licenses import license_roster
 from ..sources.zip_pages import zip_lookup
@@ -201,6 +201,50 @@ def revenue_per_capita(features: DataFrame) -> DataFrame:
     )
 
 
+STATE_SUMS = ["global_total_pop", "total_expected_consumers", "total_rev", "med_sales", "rec_sales",
+              "med_tax_rev", "rec_tax_rev", "med", "rec"]
+LABOUR = ["laborforce", "emplab", "unemp", "unemprate"]
+
+
+def county_states(income_rows: DataFrame) -> DataFrame:
+    """Each county's state, from the county rows of the income table (one state per county)."""
+    return (
+        income_rows.where(F.col("areatyname") == "County")
+        .select(strip_token("areaname").alias("county"), "stateabbrv")
+        .groupBy("county").agg(F.min("stateabbrv").alias("stateabbrv"))
+    )
+
+
+def state_labour(rates: DataFrame) -> DataFrame:
+    """Final annual state labour rows, the latest benchmark version of each state-year."""
+    rows = rates.where((F.col("periodtype") == 1) & (F.col("areatyname") == "State") & (F.col("prelim") == 0))
+    latest = rows.groupBy("stateabbrv", F.col("periodyear").alias("year")).agg(
+        F.max(F.struct("benchmark", *LABOUR)).alias("_latest")
+    )
+    return latest.select("stateabbrv", "year", *[F.col(f"_latest.{c}").alias(c) for c in LABOUR])
+
+
+def state_panel(features: DataFrame, states: DataFrame, state_income: DataFrame, labour: DataFrame) -> DataFrame:
+    """The panel rolled up to state and year, beside the state income and labour figures.
+
+    County rows are summed per state (counties without a known state, such as lumped
+    remainder-of-state rows, are left out; repeated panel rows count every time); the state-level
+    income measures and labour rows are joined on (stateabbrv, year) with full outer joins.
+    """
+    sums = (
+        features.join(broadcast_if_small(states), "county", "inner")
+        .groupBy("stateabbrv", "year")
+        .agg(F.count_distinct("county").alias("counties"), *[F.sum(c).cast("long").alias(c) for c in STATE_SUMS])
+    )
+    measures = [c for c in state_income.columns if c not in ("stateabbrv", "year")]
+    income_by_state = state_income.groupBy("stateabbrv", "year").agg(*[F.max(c).alias(c) for c in measures])
+    return (
+        sums.join(income_by_state, ["stateabbrv", "year"], "full")
+        .join(labour, ["stateabbrv", "year"], "full")
+        .select("stateabbrv", F.col("year").cast("int"), "counties", *STATE_SUMS, *measures, *LABOUR)
+    )
+
+
 # Stored tables. The panel is stored partitioned by year: views of one year (maps, colour
 # classes) read only that year's files.
 PANEL_PARTITIONS = ["year"]
@@ -282,6 +326,14 @@ def revenue_per_capita_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue_per_capita(market_features_job(spark, source_dir))
 
 
+def state_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    inc = load(spark, source_dir, "personal_income")
+    return state_panel(
+        market_features_job(spark, source_dir), county_states(inc), income.state_income_profile(inc),
+        state_labour(load(spark, source_dir, "unemployment_rates")),
+    )
+
+
 def county_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return county_growth(market_features_job(spark, source_dir))
 
@@ -425,3 +477,36 @@ SELECT county, year, total_rev, global_total_pop, total_expected_consumers,
          AS revenue_per_consumer
 FROM ({MARKET_FEATURES_SQL})
 """
+
+
+def _state_panel_sql() -> str:
+    from .income import STATE_INCOME_PROFILE_SQL
+
+    sums = ", ".join(f"sum({c})::BIGINT AS {c}" for c in STATE_SUMS)
+    return f"""
+WITH states AS (
+  SELECT regexp_replace(replace(areaname, 'County', ''), '^\\s+|\\s+$', '', 'g') AS county, min(stateabbrv) AS stateabbrv
+  FROM personal_income WHERE areatyname = 'County' GROUP BY 1
+), s AS (
+  SELECT stateabbrv, year, count(DISTINCT f.county)::BIGINT AS counties, {sums}
+  FROM ({MARKET_FEATURES_SQL}) f JOIN states USING (county) GROUP BY stateabbrv, year
+), i AS (
+  SELECT stateabbrv, year, max(median_household_income) AS median_household_income,
+         max(per_capita_personal_income) AS per_capita_personal_income,
+         max(total_personal_income) AS total_personal_income
+  FROM ({STATE_INCOME_PROFILE_SQL}) GROUP BY stateabbrv, year
+), l AS (
+  SELECT stateabbrv, periodyear AS year, arg_max(laborforce, benchmark) AS laborforce,
+         arg_max(emplab, benchmark) AS emplab, arg_max(unemp, benchmark) AS unemp,
+         arg_max(unemprate, benchmark) AS unemprate
+  FROM unemployment_rates WHERE periodtype = 1 AND areatyname = 'State' AND prelim = 0
+  GROUP BY stateabbrv, periodyear
+)
+SELECT stateabbrv, year::INTEGER AS year, counties, {", ".join(STATE_SUMS)},
+       median_household_income, per_capita_personal_income, total_personal_income,
+       laborforce, emplab, unemp, unemprate
+FROM s FULL JOIN i USING (stateabbrv, year) FULL JOIN l USING (stateabbrv, year)
+"""
+
+
+STATE_PANEL_SQL = _state_panel_sql()

@@ -18,6 +18,7 @@ CASES = [
     (panel.top_sales_per_shop_job, panel.TOP_SALES_PER_SHOP_SQL),
     (panel.county_growth_job, panel.COUNTY_GROWTH_SQL),
     (panel.revenue_per_capita_job, panel.REVENUE_PER_CAPITA_SQL),
+    (panel.state_panel_job, panel.STATE_PANEL_SQL),
     (mapping.log_bins_job, mapping.LOG_BINS_SQL),
     (mapping.map_feed_job, mapping.MAP_FEED_SQL),
     (mapping.shape_vertices_job, mapping.SHAPE_VERTICES_SQL),
