@@ -83,6 +83,13 @@ def segment_features(groups: list[str], separators: list[str]) -> np.ndarray:
     ], dtype=float)
 
 
+def possible_types(groups: list[str]) -> list[bool]:
+    """Which of ``TYPES`` a segment can be at all."""
+    digits = "".join(groups)
+    parts = len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups)
+    return [len(groups) == 1, parts, 12 <= len(digits) <= 19 and luhn(digits), 7 <= len(digits) <= 15]
+
+
 class NumberModel:
     """The random field: weights of a segment's features by type, and of each type after another."""
 
@@ -90,18 +97,16 @@ class NumberModel:
         self.weights = np.zeros((len(segment_features(["1"], [""])), len(TYPES)))
         self.after = np.zeros((len(TYPES), len(TYPES)))
 
-    def segments(self, groups: list[str], separators: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """The features of all segments ``(first group, end)``."""
+    def segments(self, groups: list[str], separators: list[str]) -> dict[tuple[int, int], tuple[np.ndarray, list[bool]]]:
+        """The features and possible types of all segments ``(first group, end)``."""
         n = len(groups)
-        return {(i, j): segment_features(groups[i:j], separators[i:j]) for i in range(n) for j in range(i + 1, min(n, i + LONGEST) + 1)}
+        return {
+            (i, j): (segment_features(groups[i:j], separators[i:j]), possible_types(groups[i:j]))
+            for i in range(n) for j in range(i + 1, min(n, i + LONGEST) + 1)
+        }
 
-    def _scores(self, segments: dict[tuple[int, int], np.ndarray]) -> dict[tuple[int, int], np.ndarray]:
-        scores = {}
-        for (i, j), row in segments.items():
-            scores[i, j] = row @ self.weights
-            if j > i + 1:
-                scores[i, j][0] = -np.inf
-        return scores
+    def _scores(self, segments: dict[tuple[int, int], tuple[np.ndarray, list[bool]]]) -> dict[tuple[int, int], np.ndarray]:
+        return {place: np.where(possible, row @ self.weights, -np.inf) for place, (row, possible) in segments.items()}
 
     def best(self, groups: list[str], separators: list[str]) -> list[tuple[int, int, int]]:
         """The likeliest segments ``(first group, end, type)``; a number must beat nothing by a margin."""
@@ -123,7 +128,7 @@ class NumberModel:
             j, kind = i, before
         return found[::-1]
 
-    def train(self, examples: list[tuple[list[str], list[str], list[tuple[int, int, int]]]], rounds: int = 80, rate: float = 3.0) -> None:
+    def train(self, examples: list[tuple[list[str], list[str], list[tuple[int, int, int]]]], rounds: int = 60, rate: float = 2.0) -> None:
         """Gradient ascent on the likelihood of the labelled segments, with a penalty on large weights."""
         made = [(self.segments(g, s), len(g), truth) for g, s, truth in examples]
         for _ in range(rounds):
@@ -139,10 +144,10 @@ class NumberModel:
                 total, before = ahead[n].sum(), 0
                 for (i, j), score in scores.items():
                     pairs = ahead[i][:, None] * link * (score * behind[j]) / total
-                    step -= np.outer(segments[i, j], pairs.sum(axis=0)) / len(made)
+                    step -= np.outer(segments[i, j][0], pairs.sum(axis=0)) / len(made)
                     turn -= pairs / len(made)
                 for i, j, kind in truth:
-                    step[:, kind] += segments[i, j] / len(made)
+                    step[:, kind] += segments[i, j][0] / len(made)
                     turn[before, kind] += 1 / len(made)
                     before = kind
             self.weights += rate * step
@@ -169,7 +174,7 @@ def read_run(text: str) -> tuple[list[str], list[str]]:
     return parts[1::2], parts[:-1:2]
 
 
-def trained_model(copies: int = 4, seed: int = 5) -> NumberModel:
+def trained_model(copies: int = 3, seed: int = 5) -> NumberModel:
     """A model fitted on ``copies`` numbers of each template."""
     dice, examples = random.Random(seed), []
     for kind, templates in TEMPLATES.items():
