@@ -117,6 +117,7 @@ LABELLED = [
     (3, 1.0, 9, 0.0, 2, 1.0, 1, 0, 1), (9, 0.9, 1, 1.0, 8, 1.0, 1, 0, 1), (2, 0.0, 1, 1.0, 0, 0.0, 1, 0, 1),
     (5, 0.0, 3, 1.0, 40, 0.0, 1, 0, 1), (2, 0.0, 8, 1.0, 0, 0.0, 1, 0, 1), (12, 0.2, 5, 0.8, 9, 0.0, 1, 0, 1),
     (6, 0.0, 3, 1.0, 0, 0.0, 1, 0, 1), (7, 0.0, 1, 1.0, 50, 0.0, 1, 0, 1),
+    (3, 0.0, 1, 1.0, 20, 0.0, 0, 0, 1), (5, 0.0, 2, 1.0, 18, 0.1, 0, 0, 1), (2, 0.0, 1, 1.0, 35, 0.0, 0, 0, 1),
     (8, 0.0, 1, 1.0, 55, 0.0, 0, 0, 1), (55, 0.0, 8, 0.0, 70, 0.1, 0, 0, 1), (70, 0.1, 55, 0.0, 30, 0.0, 0, 0, 1),
     (30, 0.0, 70, 0.1, 4, 0.0, 0, 0, 1), (22, 0.1, 3, 1.0, 25, 0.0, 0, 0, 1), (120, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1),
     (16, 0.0, 40, 0.0, 3, 1.0, 0, 0, 1), (6, 0.0, 30, 0.0, 90, 0.0, 0, 0, 1), (3, 0.0, 64, 0.0, 48, 0.0, 0, 0, 1),

@@ -80,9 +80,9 @@ def mix_sources(
     earlier = F.sum("_rows").over(Window.partitionBy("source").orderBy("_task")) - F.col("_rows")
     blocks = blocks.withColumn("_earlier", earlier).alias("x").join(
         targets.alias("y"), F.col("x.source").eqNullSafe(F.col("y.source"))
-    ).select(F.col("x.source").alias("_source"), "_task", "_first", "_earlier", "source_size", "target")
+    ).select(F.col("x.source").alias("_source"), "_task", "_first", "_earlier", F.struct("source_size", "target").alias("_share"))
 
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rate = F.when(F.col("_share.source_size") > 0, F.col("_share.target") / F.col("_share.source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     rank = F.col("_place") - F.col("_first") + F.col("_earlier")
     crossed = F.floor(rate * (rank + 1) + offset) - F.floor(rate * rank + offset)
@@ -91,7 +91,7 @@ def mix_sources(
     on = F.col("source").eqNullSafe(F.col("_source")) & (task == F.col("_task"))
     return laid.join(broadcast_if_small(blocks), on).select(
         *[F.col(f"`{c}`") for c in docs.columns],
-        F.struct(F.col("_mix.size").alias("size"), "source_size", "target", copies.alias("copies")).alias("_mix"),
+        F.struct(F.col("_mix.size").alias("size"), "_share.source_size", "_share.target", copies.alias("copies")).alias("_mix"),
     )
 
 

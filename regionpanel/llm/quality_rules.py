@@ -31,9 +31,9 @@ ERROR = 0.05
 # Cutoffs tried for each signal: multiples of STEP below 1.
 STEP = 0.02
 SIGNALS = {
-    "symbols": F.col("n_symbols") / F.col("word_chars"),
-    "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
 }
 
 
@@ -102,7 +102,7 @@ def safe_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, error
     """
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     shares = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("signal"), F.ceil(F.coalesce(share, F.lit(0.0)) / STEP).alias("level"))
+        F.struct(F.lit(name).alias("signal"), F.ceil(F.coalesce(F.expr(share), F.lit(0.0)) / STEP).alias("level"))
         for name, share in SIGNALS.items()
     ]))
     steps = round(1 / STEP)
@@ -139,7 +139,7 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     joined = counts.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     rejected = F.lit(False)
     for name, share in SIGNALS.items():
-        rejected = rejected | F.coalesce(share > F.col(f"most_{name}"), F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(share) > F.col(f"most_{name}"), F.lit(False))
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~rejected).alias("kept"),

@@ -24,7 +24,7 @@ RANDOM = r"[A-Za-z0-9+_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 6
 
-# Documents that the samples are taken from, at most; chosen by a hash of their id.
+# Labelled samples: documents that ordinary words are taken from, chosen by a hash of their id, and digests.
 SAMPLE_ROWS = 5_000
 
 # Logarithm of the likelihood ratio that makes a string a secret.
@@ -67,16 +67,17 @@ def _pair(string: Column, i: Column) -> Column:
 def pair_evidence(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
     """For each pair of characters, how much likelier it is in random strings than in ordinary words (log).
 
-    Digests of the ids of sampled documents, written in hexadecimal and in base 64, are the random strings;
-    runs of letters in their texts are the ordinary ones.
+    Digests of numbers, written in hexadecimal and in base 64, are the random strings; runs of letters in
+    sampled documents are the ordinary ones.
     """
     sample = docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
+    ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("s"))
+    digest = F.sha2(F.col("id").cast("string"), 256)
     plain = F.regexp_replace(F.base64(F.unhex(digest)), "/", "-")
-    samples = [(F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, plain), 1), (F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0)), 0)]
+    forms = F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, plain)
+    random = docs.sparkSession.range(rows).select(F.explode(forms).alias("s"))
     counts = np.full((2, _SYMBOLS, _SYMBOLS), 0.5)
-    for strings, kind in samples:
-        strings = sample.select(F.explode(strings).alias("s"))
+    for kind, strings in enumerate([ordinary, random]):
         places = F.explode(F.transform(F.sequence(F.lit(1), F.length("s") - 1), lambda i: _pair(F.col("s"), i)))
         for row in strings.select(places.alias("pair")).groupBy("pair").count().collect():
             counts[kind, row.pair // _SYMBOLS, row.pair % _SYMBOLS] += row["count"]

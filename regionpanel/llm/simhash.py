@@ -70,18 +70,13 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different values of ``fingerprints`` (``fp``, distinct) that differ in two bits at most."""
     spark = fingerprints.sparkSession
     close = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= MAX_BITS
-    parents, held, found = [(0, 0)], fingerprints.select("fp", F.lit(0).cast("long").alias("equal"), F.lit(0).cast("long").alias("flipped")), []
+    key = ["equal", "flipped", "value"]
+    cuts = [((0, 0), child) for child in _cut(0, 0)]
+    first = F.array(*[F.struct(*(F.lit(_signed(bits)).cast("long").alias(n) for n, bits in zip(key, child))) for _, child in cuts])
+    entries = fingerprints.select("fp", F.explode(first).alias("cut")).select("fp", "cut.*")
+    found = []
     while True:
-        cuts = [(parent, child) for parent in parents for child in _cut(*parent)]
-        table = F.broadcast(spark.createDataFrame(
-            [tuple(map(_signed, (*parent, *child))) for parent, child in cuts],
-            "equal long, flipped long, next_equal long, next_flipped long",
-        ))
-        entries = held.join(table, ["equal", "flipped"]).select(
-            "fp", F.col("next_equal").alias("equal"), F.col("next_flipped").alias("flipped"),
-            F.col("fp").bitwiseAND(F.col("next_equal")).alias("value"),
-        )
-        key = ["equal", "flipped", "value"]
+        entries = entries.select("fp", "equal", "flipped", F.col("fp").bitwiseAND(F.col("equal")).alias("value"))
         groups = stored(entries.groupBy(*key).count().where("count > 1"), "fingerprint_groups")
         small = entries.join(groups.where(F.col("count") <= GROUP_LIMIT).select(*key), key)
         members = stored(small, "fingerprint_entries")
@@ -93,8 +88,16 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
         crowded = groups.where(F.col("count") > GROUP_LIMIT).select(*key)
         if crowded.isEmpty():
             break
-        held = entries.join(crowded, key).select("fp", "equal", "flipped")
         parents = list(dict.fromkeys(child for _, child in cuts))
+        cuts = [(parent, child) for parent in parents for child in _cut(*parent)]
+        table = spark.createDataFrame(
+            [tuple(map(_signed, (*parent, *child))) for parent, child in cuts],
+            "equal long, flipped long, next_equal long, next_flipped long",
+        )
+        held = stored(entries.join(crowded, key).select("fp", "equal", "flipped").distinct(), "crowded_fingerprints")
+        entries = held.join(F.broadcast(table), ["equal", "flipped"]).select(
+            "fp", F.col("next_equal").alias("equal"), F.col("next_flipped").alias("flipped")
+        )
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionAll(more)
