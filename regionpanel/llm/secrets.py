@@ -68,10 +68,16 @@ def pair_evidence(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
     """For each pair of characters, how much likelier it is in random strings than in ordinary words (log).
 
     Digests of numbers, written in hexadecimal and in base 64, are the random strings; runs of letters in
-    sampled documents are the ordinary ones.
+    sampled documents, alone and written together, are the ordinary ones.
     """
     sample = docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    ordinary = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("s"))
+    words = F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))
+    joined = lambda names: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)), F.lit(3)), lambda i: F.array_join(F.slice(names, i, 3), "")
+    )
+    # Names such as "numberOfWords" are words written together.
+    named = sample.select(words.alias("words"), F.transform(words, F.initcap).alias("names"))
+    ordinary = named.select(F.explode(F.concat("words", _let(F.col("names"), joined))).alias("s")).where("s != ''")
     digest = F.sha2(F.col("id").cast("string"), 256)
     plain = F.regexp_replace(F.base64(F.unhex(digest)), "/", "-")
     forms = F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, plain)
