@@ -35,13 +35,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def distinct_values(df: DataFrame, column: str, limit: int = VALUE_COLUMN_LIMIT) -> list:
-    """The sorted distinct non-null values of ``column``, failing beyond ``limit`` values."""
-    found = [
-        r[0]
-        for r in df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    ]
-    if len(found) > limit:
+def distinct_values(df: DataFrame, column: str, limit: int | None = VALUE_COLUMN_LIMIT) -> list:
+    """The sorted distinct non-null values of ``column``, failing beyond ``limit`` values if it is given."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    found = [r[0] for r in (values if limit is None else values.limit(limit + 1)).collect()]
+    if limit is not None and len(found) > limit:
         raise ValueError(f"{column} has more than {limit} distinct values")
     return sorted(found)
 

@@ -118,7 +118,7 @@ def apply_batch(spark: SparkSession, folder: str, batch_id: int, batch: dict[str
     sales, tax = after["revenue_monthly"], after["tax_monthly"]
     rates = after["unemployment_rates"]
     cells = after["license_cells"]
-    relevant_years = sorted(set(years) | set(distinct_values(keys, "year")))
+    relevant_years = sorted(set(years) | set(distinct_values(keys, "year", limit=None)))
     cells = cells.where(year_of(file_stem("file_path")).isin(relevant_years) | (F.col("row_no") <= 1))
     shop_rows = shops.shop_counts(license_roster(cells), zip_lookup(after["zip_pages"]))
     fresh = county_panel({
@@ -153,9 +153,9 @@ def _touched(spark: SparkSession, folder: str, batch: dict[str, DataFrame], befo
         parts.append(_county_years(rows, F.col("county"), F.col("year")))
         old = before["pop_by_age"]
         new_counties = rows.select("county").distinct().join(old.select("county").distinct(), "county", "left_anti")
-        all_years = distinct_values(after["pop_by_age"], "year")
+        all_years = distinct_values(after["pop_by_age"], "year", limit=None)
         parts.append(new_counties.withColumn("year", F.explode(F.array(*[F.lit(y).cast("int") for y in all_years]))))
-        years |= set(distinct_values(rows, "year")) - set(distinct_values(old, "year"))
+        years |= set(distinct_values(rows, "year", limit=None)) - set(distinct_values(old, "year", limit=None))
     for name in ("revenue_monthly", "tax_monthly"):
         if name in batch:
             parts.append(_county_years(batch[name], F.col("county"), F.col("year")))

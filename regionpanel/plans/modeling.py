@@ -26,7 +26,8 @@ TREES = 200
 SEED = 42
 # MLlib caps tree depth at 30; with one row per leaf allowed, the trees grow until pure.
 MAX_DEPTH = 30
-MAX_BINS = 128
+# Values of a feature that a split can tell apart; further ones share a bin.
+MAX_BINS = 256
 FOLDS = 3
 
 
@@ -84,16 +85,18 @@ def fit_linear(train: DataFrame):
     return lr.fit(assembled(train))
 
 
-def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED):
+def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_bins: int = MAX_BINS):
     """Random forest regression considering every feature at each split.
 
+    Splits are exact while no feature has more than ``max_bins`` distinct training values.
+
     The trees grow deep, so each row's current node is cached between levels (periodically
     checkpointed to the session's checkpoint folder) instead of re-walking every tree per level.
     """
     storage.storage_root(train.sparkSession)
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="label", predictionCol="predicted", numTrees=trees,
-        seed=seed, featureSubsetStrategy="all", maxDepth=MAX_DEPTH, maxBins=MAX_BINS,
+        seed=seed, featureSubsetStrategy="all", maxDepth=MAX_DEPTH, maxBins=max_bins,
         minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
         cacheNodeIds=True, checkpointInterval=10,
     )
@@ -200,7 +203,8 @@ def revenue_forecast(split_df: DataFrame, features: DataFrame, year: int = TEST_
     """The whole modelling job: both models fitted, evaluated on the held-out year, and used to
     estimate revenue for the county-years of ``year`` that have none.
 
-    One row per such county-year, with both estimates and both models' held-out RMSE.
+    ``row_kind`` is ``estimate`` for such a county-year, with both estimates, and ``evaluation`` for the one
+    row with both models' held-out RMSE, which is there also when no county needs an estimate.
     """
     train = _train(split_df)
     linear = fit_linear(train)
@@ -209,13 +213,15 @@ def revenue_forecast(split_df: DataFrame, features: DataFrame, year: int = TEST_
     forest_rmse = holdout_rmse(predictions(forest, split_df.where(F.col("split") == "test"))).first()["rmse"]
     rows = assembled(unserved_rows(features, year).withColumn(LABEL, F.lit(0).cast("long")))
     scored = forest.transform(linear.transform(rows).withColumnRenamed("predicted", "linear_estimate"))
-    return scored.select(
-        *KEYS,
-        F.col("linear_estimate").cast("double"),
-        F.col("predicted").cast("double").alias("forest_estimate"),
-        F.lit(linear_rmse).cast("double").alias("linear_holdout_rmse"),
-        F.lit(forest_rmse).cast("double").alias("forest_holdout_rmse"),
+    estimates = scored.select(
+        F.lit("estimate").alias("row_kind"), *KEYS,
+        F.col("linear_estimate").cast("double"), F.col("predicted").cast("double").alias("forest_estimate"),
+    )
+    evaluation = split_df.sparkSession.createDataFrame(
+        [("evaluation", year, linear_rmse, forest_rmse)],
+        "row_kind string, year int, linear_holdout_rmse double, forest_holdout_rmse double",
     )
+    return estimates.unionByName(evaluation, allowMissingColumns=True)
 
 
 # Jobs over a folder of raw tables.

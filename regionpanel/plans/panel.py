@@ -228,11 +228,12 @@ def state_panel(features: DataFrame, states: DataFrame, state_income: DataFrame,
     """The panel rolled up to state and year, beside the state income and labour figures.
 
     County rows are summed per state (counties without a known state, such as lumped
-    remainder-of-state rows, are left out; repeated panel rows count every time); the state-level
+    remainder-of-state rows, are left out; repeated rows of a county-year count once); the state-level
     income measures and labour rows are joined on (stateabbrv, year) with full outer joins.
     """
+    per_year = features.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in STATE_SUMS])
     sums = (
-        features.join(broadcast_if_small(states), "county", "inner")
+        per_year.join(broadcast_if_small(states), "county", "inner")
         .groupBy("stateabbrv", "year")
         .agg(F.count_distinct("county").alias("counties"), *[F.sum(c).cast("long").alias(c) for c in STATE_SUMS])
     )
@@ -483,13 +484,14 @@ def _state_panel_sql() -> str:
     from .income import STATE_INCOME_PROFILE_SQL
 
     sums = ", ".join(f"sum({c})::BIGINT AS {c}" for c in STATE_SUMS)
+    largest = ", ".join(f"max({c}) AS {c}" for c in STATE_SUMS)
     return f"""
 WITH states AS (
   SELECT regexp_replace(replace(areaname, 'County', ''), '^\\s+|\\s+$', '', 'g') AS county, min(stateabbrv) AS stateabbrv
   FROM personal_income WHERE areatyname = 'County' GROUP BY 1
 ), s AS (
   SELECT stateabbrv, year, count(DISTINCT f.county)::BIGINT AS counties, {sums}
-  FROM ({MARKET_FEATURES_SQL}) f JOIN states USING (county) GROUP BY stateabbrv, year
+  FROM (SELECT county, year, {largest} FROM ({MARKET_FEATURES_SQL}) GROUP BY county, year) f JOIN states USING (county) GROUP BY stateabbrv, year
 ), i AS (
   SELECT stateabbrv, year, max(median_household_income) AS median_household_income,
          max(per_capita_personal_income) AS per_capita_personal_income,

@@ -23,10 +23,10 @@ SUFFIX = {label: suffix for label, suffix, _, _ in AGE_BANDS}
 def county_year_grid(pop: DataFrame) -> DataFrame:
     """Every county occurring in ``pop`` paired with every year occurring in it.
 
-    The years are a short bounded list (collected, capped), so the grid is an ``explode`` per
+    The years are a short list however large the table is, so the grid is an ``explode`` per
     county rather than a join.
     """
-    years = distinct_values(pop, "year")
+    years = distinct_values(pop, "year", limit=None)
     return pop.select("county").distinct().withColumn(
         "year", F.explode(F.array(*[F.lit(y).cast("int") for y in years]))
     )

@@ -77,6 +77,21 @@ def annual_revenue(sales: DataFrame, tax: DataFrame) -> DataFrame:
     return annual_from_month_totals(sales_t, tax_t)
 
 
+def full_year_revenue(sales: DataFrame, tax: DataFrame) -> DataFrame:
+    """Yearly revenue per county, with that of an incomplete last year scaled to twelve months.
+
+    The last year counts as complete up to its latest month with a row of any county. Seasons and
+    growth within the year are ignored.
+    """
+    latest = sales.agg(F.max(F.struct("year", "month")).alias("latest")).first()["latest"]
+    last_year, last_month = (latest["year"], latest["month"]) if latest else (None, 12)
+    months = F.when(F.col("year") == F.lit(last_year), F.lit(last_month)).otherwise(12).cast("int")
+    total = (F.col("med_sales") + F.col("rec_sales")).cast("long")
+    return annual_revenue(sales, tax).select("county", "year", months.alias("months"), total.alias("total_rev")).withColumn(
+        "full_year_rev", F.expr("total_rev * 12 div months")
+    )
+
+
 def orphan_tax_months(sales: DataFrame, tax: DataFrame) -> DataFrame:
     """Tax county-months with no sales row, which annual revenue therefore leaves out."""
     tax_t = month_totals(monthly_tax(tax), TAX_AMOUNTS, "tax_rows")
@@ -136,6 +151,10 @@ def annual_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return annual_revenue(load(spark, source_dir, "revenue_monthly"), load(spark, source_dir, "tax_monthly"))
 
 
+def full_year_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return full_year_revenue(load(spark, source_dir, "revenue_monthly"), load(spark, source_dir, "tax_monthly"))
+
+
 def orphan_tax_months_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_tax_months(
         load(spark, source_dir, "revenue_monthly"), load(spark, source_dir, "tax_monthly")
@@ -181,6 +200,17 @@ SELECT county, year(month_start)::INTEGER AS year,
 FROM p GROUP BY county, year(month_start)
 """
 
+FULL_YEAR_REVENUE_SQL = f"""
+WITH last AS (
+  SELECT year, max(month) AS month FROM revenue_monthly
+  WHERE year = (SELECT max(year) FROM revenue_monthly) GROUP BY year
+), a AS (
+  SELECT r.county, r.year, coalesce(last.month, 12)::INTEGER AS months, (med_sales + rec_sales)::BIGINT AS total_rev
+  FROM ({ANNUAL_REVENUE_SQL}) r LEFT JOIN last USING (year)
+)
+SELECT county, year, months, total_rev, (total_rev * 12 // months)::BIGINT AS full_year_rev FROM a
+"""
+
 ORPHAN_TAX_MONTHS_SQL = f"""
 WITH s AS ({MONTHLY_REVENUE_SQL}), t AS ({MONTHLY_TAX_SQL})
 SELECT county, month_start, count(*)::BIGINT AS tax_rows,

@@ -65,11 +65,14 @@ def license_zip_match_summary(roster: DataFrame, lookup: DataFrame) -> DataFrame
     )
 
 
-def approx_distinct_shops(roster: DataFrame, lookup: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct license numbers per county, source and year (HyperLogLog++)."""
+def approx_distinct_shops(roster: DataFrame, lookup: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct license numbers per county, source and year.
+
+    The sketches count small groups exactly and keep well within 5% for large ones.
+    """
     rows = placed_rows(roster, lookup).where(F.col("license_num").isNotNull())
     return rows.groupBy("county", "source", "year").agg(
-        F.approx_count_distinct("license_num", rsd).alias("shops")
+        F.hll_sketch_estimate(F.hll_sketch_agg("license_num", log_registers)).alias("shops")
     )
 
 
@@ -79,29 +82,31 @@ def shop_turnover(roster: DataFrame, lookup: DataFrame) -> DataFrame:
     Shops are the distinct license numbers placed in a county in a year (rows without a number,
     as in files that list only zips, drop out). Each year is compared with the year before it:
     ``new`` are numbers absent the year before, ``kept`` present in both, ``gone`` present the year
-    before and absent now. The comparison is a full outer join of (county, year, number) with the
-    same set shifted one year on, so it shuffles on the license number and no county is gathered
-    into one task.
+    before and absent now. All three are null where no file of the year before lists numbers. A county
+    whose last shop closed has a row for that year, unless no file of the year lists numbers. The
+    comparison is a full outer join of (county, year, number) with the same set shifted one year on, so
+    it shuffles on the license number and no county is gathered into one task.
     """
     shops_by_year = (
         placed_rows(roster, lookup).where(F.col("license_num").isNotNull())
         .select("county", "year", "license_num").distinct()
     )
-    years = shops_by_year.select("county", "year").distinct()
+    numbered = shops_by_year.select("year").distinct()
+    compared = numbered.join(
+        numbered.select((F.col("year") + 1).alias("year"), F.lit(True).alias("_known")), "year", "left"
+    )
     now = shops_by_year.withColumn("_now", F.lit(True))
     before = shops_by_year.select(
         "county", (F.col("year") + 1).alias("year"), "license_num"
     ).withColumn("_before", F.lit(True))
     both = now.join(before, ["county", "year", "license_num"], "full")
     counts = both.groupBy("county", "year").agg(
-        F.count(F.when(F.col("_now") & F.col("_before").isNull(), F.lit(1))).alias("new"),
-        F.count(F.when(F.col("_now") & F.col("_before"), F.lit(1))).alias("kept"),
-        F.count(F.when(F.col("_now").isNull() & F.col("_before"), F.lit(1))).alias("gone"),
+        F.count(F.when(F.col("_now") & F.col("_before").isNull(), F.lit(1))).alias("new_shops"),
+        F.count(F.when(F.col("_now") & F.col("_before"), F.lit(1))).alias("kept_shops"),
+        F.count(F.when(F.col("_now").isNull() & F.col("_before"), F.lit(1))).alias("gone_shops"),
     )
-    # Only years with listed shops are reported; a year after the last listing is not.
-    return years.join(counts, ["county", "year"], "left").select(
-        "county", "year", F.col("new").alias("new_shops"), F.col("kept").alias("kept_shops"),
-        F.col("gone").alias("gone_shops"),
+    return counts.join(compared, "year").select(
+        "county", "year", *[F.when(F.col("_known"), F.col(c)).alias(c) for c in ("new_shops", "kept_shops", "gone_shops")]
     )
 
 
@@ -196,13 +201,16 @@ FROM placed WHERE license_num IS NOT NULL GROUP BY county, source, year
 SHOP_TURNOVER_SQL = f"""
 WITH {_PARSED_SQL}, s AS (
   SELECT DISTINCT county, year, license_num FROM placed WHERE license_num IS NOT NULL
+), pairs AS (
+  SELECT coalesce(a.county, b.county) AS county, coalesce(a.year, b.year + 1) AS year,
+         a.license_num IS NOT NULL AS now, b.license_num IS NOT NULL AS before
+  FROM s a FULL JOIN s b ON a.county = b.county AND a.year = b.year + 1 AND a.license_num = b.license_num
+), c AS (
+  SELECT county, year, year - 1 IN (SELECT year FROM s) AS known, count(*) FILTER (now AND NOT before) AS new,
+         count(*) FILTER (now AND before) AS kept, count(*) FILTER (before AND NOT now) AS gone
+  FROM pairs WHERE year IN (SELECT year FROM s) GROUP BY county, year
 )
-SELECT y.county, y.year,
-  (SELECT count(*) FROM s a WHERE a.county = y.county AND a.year = y.year
-     AND NOT EXISTS (SELECT 1 FROM s b WHERE b.county = a.county AND b.year = a.year - 1 AND b.license_num = a.license_num))::BIGINT AS new_shops,
-  (SELECT count(*) FROM s a WHERE a.county = y.county AND a.year = y.year
-     AND EXISTS (SELECT 1 FROM s b WHERE b.county = a.county AND b.year = a.year - 1 AND b.license_num = a.license_num))::BIGINT AS kept_shops,
-  (SELECT count(*) FROM s b WHERE b.county = y.county AND b.year = y.year - 1
-     AND NOT EXISTS (SELECT 1 FROM s a WHERE a.county = b.county AND a.year = b.year + 1 AND a.license_num = b.license_num))::BIGINT AS gone_shops
-FROM (SELECT DISTINCT county, year FROM s) y
+SELECT county, year::INTEGER AS year, CASE WHEN known THEN new END::BIGINT AS new_shops,
+       CASE WHEN known THEN kept END::BIGINT AS kept_shops, CASE WHEN known THEN gone END::BIGINT AS gone_shops
+FROM c
 """

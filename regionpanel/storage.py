@@ -1,9 +1,9 @@
 """Stored tables that are replaced whole, and the folder they live in.
 
 A stored table is a folder holding one sub-folder per written version and numbered pointer
-files ``_CURRENT-<n>``, each naming a version; readers use the one with the highest number.
-Writing a version never touches the one readers see, and the switch is the creation of one small
-pointer file, so a reader gets either the old or the new rows, never a mix. A writer that stops half way leaves an unreferenced version folder and the old
+files ``_CURRENT-<n>-<version>``; readers use the version named by the one with the highest number.
+Writing a version never touches the one readers see, and the switch is the creation of one empty
+file whose name says it all, so a reader gets either the old or the new rows, never a mix. A writer that stops half way leaves an unreferenced version folder and the old
 pointer in place, so rerunning the job gives the same table as one uninterrupted run.
 
 All paths go through the Hadoop FileSystem API of the session, so the same code works on a local
@@ -23,7 +23,7 @@ _POINTER = "_CURRENT"
 
 # Layout version of job folders; stream checkpoints and stored state of an older layout are
 # never resumed from.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -62,30 +62,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _pointers(spark: SparkSession, table: str) -> list[int]:
+def _pointers(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Numbers and versions of all pointers of ``table``, the one readers use last."""
     fs, _, jvm = _fs(spark, table)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-*"))
-    numbers = []
-    for status in found or []:
-        suffix = status.getPath().getName()[len(_POINTER) + 1:]
-        if suffix.isdigit():
-            numbers.append(int(suffix))
-    return sorted(numbers)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-*-*"))
+    names = [status.getPath().getName()[len(_POINTER) + 1:].split("-", 1) for status in found or []]
+    return sorted((int(number), version) for number, version in names)
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
     """The version folder readers of ``table`` should use, or None before the first write."""
-    numbers = _pointers(spark, table)
-    if not numbers:
-        return None
-    fs, _, jvm = _fs(spark, table)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-{numbers[-1]:012d}"))
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table}/{name.strip()}"
+    pointers = _pointers(spark, table)
+    return f"{table}/{pointers[-1][1]}" if pointers else None
 
 
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
@@ -101,25 +89,19 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
 def commit_version(spark: SparkSession, table: str, version_path: str, attempts: int = 20) -> None:
     """Makes ``version_path`` the version readers of ``table`` see.
 
-    Each commit creates the next numbered pointer file, never overwriting one, and readers follow
-    the highest number. Creating a file that already exists fails, so two writers racing for the
-    same number cannot both win; the loser takes the next number.
+    Creating the pointer's file is the whole switch; its name holds the version, so a stop at any
+    moment leaves either the old or the new version current. Of two writers that take the same number
+    at once, readers see one, and the other takes the next number.
     """
     fs, _, jvm = _fs(spark, table)
     name = version_path.rstrip("/").rsplit("/", 1)[-1]
     for _ in range(attempts):
-        numbers = _pointers(spark, table)
-        following = (numbers[-1] + 1) if numbers else 1
-        pointer = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-{following:012d}")
-        try:
-            out = fs.create(pointer, False)
-        except Exception:
-            continue
-        try:
-            out.write(bytearray(name.encode("utf-8")))
-        finally:
-            out.close()
-        return
+        pointers = _pointers(spark, table)
+        following = pointers[-1][0] + 1 if pointers else 1
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}-{following:012d}-{name}"), False).close()
+        number, current = _pointers(spark, table)[-1]
+        if current == name or number > following:
+            return
     raise RuntimeError(f"could not switch {table} to {name}")
 
 

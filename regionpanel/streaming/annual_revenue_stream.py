@@ -62,10 +62,13 @@ def maintain_annual_revenue(spark: SparkSession, sales: DataFrame, tax: DataFram
     result_table = f"{folder}/annual_revenue"
 
     def merge(updated: DataFrame, batch_id: int) -> None:
+        # The batch is used twice; without this the stateful aggregation could run again.
+        updated = updated.persist()
         current = storage.read_table(spark, table, TOTALS_SCHEMA)
         rows = updated if current is None else current.join(
             updated.select(*MONTH_KEYS), MONTH_KEYS, "left_anti").unionByName(updated)
         storage.replace_table(rows, table)
+        updated.unpersist()
         storage.replace_table(annual_from_stored_totals(storage.read_table(spark, table, TOTALS_SCHEMA)), result_table)
 
     run_to_completion(month_totals_stream(sales, tax), merge, f"{folder}/checkpoint", output_mode="update")

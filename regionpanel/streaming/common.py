@@ -13,15 +13,17 @@ def file_stream(spark: SparkSession, folder: str, name: str, pattern: str | None
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """An unbounded stream of the Parquet files of one source in ``folder``.
 
-    Files are matched by ``pattern`` (default ``<name>.parquet``); each new file becomes part of a
-    micro-batch, so rows of one table may arrive over many batches.
+    By default the table is ``<folder>/<name>.parquet``, one file or a folder of part files. With
+    ``pattern``, the files of ``folder`` whose names match it are read instead. Each new file becomes
+    part of a micro-batch, so rows of one table may arrive over many batches.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option(
-        "pathGlobFilter", pattern or f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream needs a folder or a glob; this glob matches the table alone, be it a file or a folder.
+    return reader.parquet(folder if pattern else f"{folder}/{name}.parque[t]")
 
 
 def run_to_completion(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None],

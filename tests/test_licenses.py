@@ -123,4 +123,26 @@ def test_turnover_between_years(spark):
               "license_num string, address string, city string, zip string")
     lookup = spark.createDataFrame([(10001, "Town", "A")], "zip bigint, city string, county string")
     got = {r.year: (r.new_shops, r.kept_shops, r.gone_shops) for r in shops.shop_turnover(roster, lookup).collect()}
-    assert got == {2017: (2, 0, 0), 2018: (1, 1, 1)}
+    assert got == {2017: (None, None, None), 2018: (1, 1, 1)}
+
+
+def test_turnover_when_the_last_shop_closes(spark):
+    # Made-up roster rows: county B loses its only shop, and no file of 2019 lists numbers.
+    rows = [("f", 0, "med", 2017, "1", "10001"), ("f", 1, "med", 2017, "2", "10002"),
+            ("g", 0, "med", 2018, "1", "10001"), ("h", 0, "med", 2019, None, "10001")]
+    roster = spark.createDataFrame(rows, "file_path string, row_no int, source string, year int, license_num string, zip string")
+    lookup = spark.createDataFrame([(10001, "Town", "A"), (10002, "Town", "B")], "zip bigint, city string, county string")
+    got = {(r.county, r.year): (r.new_shops, r.kept_shops, r.gone_shops) for r in shops.shop_turnover(roster, lookup).collect()}
+    unknown = (None, None, None)
+    assert got == {("A", 2017): unknown, ("B", 2017): unknown, ("A", 2018): (0, 1, 0), ("B", 2018): (0, 0, 1)}
+
+
+def test_estimates_hold_for_thousands_of_small_groups(spark):
+    # Made-up license numbers: about 15 shops in each of 3,000 counties.
+    rows = spark.range(45_000).selectExpr(
+        "'f' AS file_path", "cast(id AS int) AS row_no", "'med' AS source", "2018 AS year",
+        "concat('402M-', id) AS license_num", "cast(10000 + pmod(xxhash64(id), 3000) AS string) AS zip")
+    lookup = spark.range(3000).selectExpr("10000 + id AS zip", "'Town' AS city", "concat('C', id) AS county")
+    want = {f"C{int(r.zip) - 10000}": r["count"] for r in rows.groupBy("zip").count().collect()}
+    got = {r.county: r.shops for r in shops.approx_distinct_shops(rows, lookup).collect()}
+    assert got.keys() == want.keys() and all(abs(got[c] - want[c]) <= 0.05 * want[c] for c in want)

@@ -13,6 +13,7 @@ CASES = [
     (revenue.monthly_tax_job, revenue.MONTHLY_TAX_SQL),
     (revenue.revenue_tax_monthly_job, revenue.REVENUE_TAX_MONTHLY_SQL),
     (revenue.annual_revenue_job, revenue.ANNUAL_REVENUE_SQL),
+    (revenue.full_year_revenue_job, revenue.FULL_YEAR_REVENUE_SQL),
     (revenue.orphan_tax_months_job, revenue.ORPHAN_TAX_MONTHS_SQL),
     (revenue.blank_code_indicators_job, revenue.BLANK_CODE_INDICATORS_SQL),
     (revenue.revenue_restatements_job, revenue.REVENUE_RESTATEMENTS_SQL),

@@ -133,3 +133,16 @@ def test_upsert_survives_a_stop_mid_batch(spark, sf_small, monkeypatch):
     out = upserts.upsert_stream(spark, _stream(spark, work, "revenue_monthly"), "revenue_monthly",
                                 f"{state}/table", f"{state}/checkpoint")
     assert_same_rows(out, duck(sf_small), upserts.REVENUE_MONTH_UPSERT_SQL)
+
+
+def test_table_stored_as_part_files(spark, sf_small, tmp_path):
+    sales = spark.read.parquet(f"{sf_small}/revenue_monthly.parquet")
+    landed = str(tmp_path / "landed")
+    first, second = sales.where("year < 2020"), sales.where("year >= 2020")
+    first.repartition(3).write.parquet(f"{landed}/revenue_monthly.parquet")
+    run = lambda: upserts.upsert_stream(
+        spark, file_stream(spark, landed, "revenue_monthly"), "revenue_monthly", str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    keys = ["county", "year", "month"]
+    assert run().count() == first.select(*keys).distinct().count()
+    second.coalesce(1).write.mode("append").parquet(f"{landed}/revenue_monthly.parquet")
+    assert run().count() == sales.select(*keys).distinct().count()
