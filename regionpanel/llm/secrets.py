@@ -70,7 +70,10 @@ def pair_evidence(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
     Digests of numbers, written in hexadecimal and in base 64, are the random strings; runs of letters in
     sampled documents, alone and written together, are the ordinary ones.
     """
-    sample = docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    place = F.xxhash64("doc_id")
+    # The ids alone decide, so no task gathers texts.
+    last = docs.where("doc_id is not null").select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    sample = docs.where("doc_id is not null").where(place <= F.lit(last)).select("text")
     words = F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))
     joined = lambda names: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)), F.lit(3)), lambda i: F.array_join(F.slice(names, i, 3), "")
