@@ -1,27 +1,22 @@
 """Keeping the stored panel current as batches of raw rows land.
 
 Every batch is first landed: its rows are written under ``landed/<table>/batch=<id>``, so the landed
-tables always hold every row received so far. The batch then decides which panel rows can change:
-
-- county-years named by its rows (population, sales, tax, income and unemployment rows carry a
-  county and a year);
-- whole years, for license files (a file's rows are placed by zip into any county of its year);
-- new grid cells, when population rows bring a county or year not seen before (the population
-  grid pairs every county with every year);
-- the whole panel, when the income measure choice changes or the zip directory changes, since
-  those rules span all county-years.
-
-Only those rows are recomputed, from the landed rows restricted to them (the grid and the measure
-choice still come from all landed rows), and merged into the stored panel: the rows they replace
-are dropped and the new ones added, as one new version of the table. Applying a batch again, for
-example after a stop between landing and merging, lands the same rows in the same folder and
-recomputes the same rows, so the panel ends the same.
+tables always hold every row received so far. Each of the panel's five subjects is a stored table of its
+own at county-year grain, and a batch recomputes only the subjects that its tables feed, and of these only
+the county-years that can change:
+
+- those named by its rows, for population, income, revenue and unemployment;
+- new cells of the population grid, when a county or year occurs for the first time;
+- the years of its license files and of files that use the same headers, for shops;
+- the whole subject, when the income measure choice or the zip directory changes.
+
+The changed county-years of the panel are then joined anew from the subject tables and merged into the
+stored panel as one new version, which is labelled with the batch. A batch that was merged before is left
+alone; one that stopped half way is applied again, which lands and computes the same rows.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,15 +25,15 @@ from .. import storage
 from ..functions.columns import strip_token
 from ..operators.relational import broadcast_if_small, distinct_values
 from ..sources.catalog import SOURCE_SCHEMAS
-from ..sources.licenses import file_stem, license_roster, year_of
+from ..sources.licenses import MAX_HEADER_ROW, file_stem, header_group, license_roster, year_of
 from ..sources.zip_pages import zip_lookup
-from ..streaming.shop_counts_stream import related_files
 from . import income, population, revenue, shops, unemployment
-from .panel import KEYS, county_panel
+from .panel import KEYS, PANEL_SOURCES, SUBJECTS, county_panel
 
-PANEL_SOURCES = ["pop_by_age", "revenue_monthly", "tax_monthly", "personal_income",
-                 "unemployment_rates", "license_cells", "zip_pages"]
-KEY_SCHEMA = "county string, year int"
+SUBJECT_SOURCES = {
+    "population": ["pop_by_age"], "income": ["personal_income"], "revenue": ["revenue_monthly", "tax_monthly"],
+    "unemployment": ["unemployment_rates"], "shops": ["license_cells", "zip_pages"],
+}
 
 
 def landed_path(folder: str, name: str) -> str:
@@ -49,6 +44,10 @@ def panel_path(folder: str) -> str:
     return f"{folder}/panel"
 
 
+def subject_path(folder: str, subject: str) -> str:
+    return f"{folder}/subjects/{subject}"
+
+
 def landed_rows(spark: SparkSession, folder: str, name: str, before_batch: int | None = None) -> DataFrame:
     """Every landed row of one raw table, or only those of batches before ``before_batch``."""
     schema = SOURCE_SCHEMAS[name]
@@ -62,116 +61,114 @@ def landed_rows(spark: SparkSession, folder: str, name: str, before_batch: int |
     return rows.select(*schema.fieldNames())
 
 
-def _county_years(df: DataFrame, county: Column, year: Column) -> DataFrame:
-    return df.select(county.alias("county"), year.cast("int").alias("year")).distinct()
-
-
-def _restrict(df: DataFrame, county: Column, year: Column, keys: DataFrame, years: list[int]) -> DataFrame:
-    """Rows of ``df`` whose (county, year) is in ``keys`` or whose year is in ``years``."""
-    marked = broadcast_if_small(keys.withColumn("_touched", F.lit(True)))
-    tagged = df.withColumn("_county", county).withColumn("_year", year.cast("int"))
-    joined = tagged.join(
-        marked, (tagged["_county"] == marked["county"]) & (tagged["_year"] == marked["year"]), "left"
-    )
-    hit = F.col("_touched").isNotNull() | F.col("_year").isin(years)
-    return joined.where(hit).select(*[tagged[c] for c in df.columns])
-
-
-def _known_files(spark: SparkSession, folder: str) -> set[str]:
-    cells = landed_rows(spark, folder, "license_cells")
-    return {r.file_path for r in cells.select("file_path").distinct().collect()}
+def _named(rows: DataFrame, county: str | Column = "county", year: str = "year") -> DataFrame:
+    """The county-years that raw rows name."""
+    county = F.col(county) if isinstance(county, str) else county
+    return rows.select(county.alias("county"), F.col(year).cast("int").alias("year")).distinct()
+
+
+def _within(df: DataFrame, keys: DataFrame, county: str | Column = "county", year: str = "year") -> DataFrame:
+    """The rows of ``df`` whose county and year are in ``keys``."""
+    county = F.col(county) if isinstance(county, str) else county
+    marked = df.withColumn("_county", county).withColumn("_year", F.col(year).cast("int"))
+    keys = broadcast_if_small(keys.select(F.col("county").alias("_county"), F.col("year").alias("_year")))
+    return marked.join(keys, ["_county", "_year"], "left_semi").select(*df.columns)
+
+
+def _written(df: DataFrame) -> DataFrame:
+    storage.storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _changes(spark: SparkSession, folder: str, subject: str, batch_id: int, batch: dict[str, DataFrame],
+             panel: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
+    """The county-years of a subject that a batch can change (None for all), and their new rows.
+
+    What was there before is taken from ``panel``, which only changes once the batch is done.
+    """
+    rows = {name: landed_rows(spark, folder, name) for name in SUBJECT_SOURCES[subject]}
+    if subject == "population":
+        if panel is None:
+            return None, population.population_profile(rows["pop_by_age"])
+        named = _named(batch["pop_by_age"])
+        stored = storage.read_table(spark, subject_path(folder, subject))
+        grid = population.county_year_grid(_written(stored.select(*KEYS).unionByName(named)))
+        keys = _written(named.unionByName(grid.join(panel.select(*KEYS), KEYS, "left_anti")).distinct())
+        return keys, population.population_profile(_within(rows["pop_by_age"], keys), keys)
+    if subject == "income":
+        measures = income.chosen_measures(rows["personal_income"])
+        earlier = landed_rows(spark, folder, "personal_income", before_batch=batch_id)
+        if panel is None or income.chosen_measures(earlier) != measures:
+            return None, income.income_profile(rows["personal_income"], measures=measures)
+        name = strip_token("areaname")
+        keys = _written(_named(batch["personal_income"], name, "periodyear"))
+        return keys, income.income_profile(_within(rows["personal_income"], keys, name, "periodyear"), measures=measures)
+    if subject == "revenue":
+        if panel is None:
+            return None, revenue.annual_revenue(rows["revenue_monthly"], rows["tax_monthly"])
+        landed = [_named(batch[name]) for name in SUBJECT_SOURCES[subject] if name in batch]
+        keys = _written((landed[0].unionByName(landed[1]) if len(landed) > 1 else landed[0]).distinct())
+        return keys, revenue.annual_revenue(_within(rows["revenue_monthly"], keys), _within(rows["tax_monthly"], keys))
+    if subject == "unemployment":
+        if panel is None:
+            return None, unemployment.unemployment_profile(rows["unemployment_rates"])
+        name = strip_token("areaname")
+        keys = _written(_named(batch["unemployment_rates"], name, "periodyear"))
+        return keys, unemployment.unemployment_profile(_within(rows["unemployment_rates"], keys, name, "periodyear"))
+    cells, lookup = rows["license_cells"], zip_lookup(rows["zip_pages"])
+    if panel is None or "zip_pages" in batch:
+        return None, shops.shop_counts(license_roster(cells), lookup)
+    touched = batch["license_cells"].select(*header_group()).distinct()
+    files = cells.select("file_path").distinct().select("file_path", *header_group())
+    tagged = files.join(touched, ["folder", "header_stem"], "left_semi").select(year_of(file_stem("file_path")).alias("year"))
+    # Few however many files there are.
+    years = distinct_values(tagged, "year", limit=None)
+    # Header rows of other years stay, as files may borrow them.
+    needed = cells.where(year_of(file_stem("file_path")).isin(years) | (F.col("row_no") <= MAX_HEADER_ROW))
+    fresh = _written(shops.shop_counts(license_roster(needed), lookup).where(F.col("year").isin(years)))
+    keys = panel.where(F.col("year").isin(years)).select(*KEYS).unionByName(fresh.select(*KEYS)).distinct()
+    return _written(keys), fresh
+
+
+def _merge(table: str, current: DataFrame | None, keys: DataFrame | None, fresh: DataFrame, label: str) -> None:
+    """Replaces the rows of ``keys`` in a stored table by ``fresh``."""
+    if keys is not None and current is not None:
+        fresh = current.join(broadcast_if_small(keys), KEYS, "left_anti").select(*current.columns).unionByName(fresh)
+    storage.replace_table(fresh, table, label=label)
 
 
 def apply_batch(spark: SparkSession, folder: str, batch_id: int, batch: dict[str, DataFrame]) -> DataFrame:
-    """Lands one batch of raw rows, merges the panel rows it changes and returns the whole panel."""
+    """Lands one batch of raw rows, merges the panel rows it changes and returns the whole panel.
+
+    Batches have ascending ids. Tables that the panel doesn't use are landed only.
+    """
     unknown = set(batch) - set(SOURCE_SCHEMAS)
     if unknown:
         raise ValueError(f"unknown tables {sorted(unknown)}")
+    table = panel_path(folder)
+    merged = storage.current_label(spark, table)
+    if merged is not None and int(merged) >= batch_id:
+        return storage.read_table(spark, table)
     for name, rows in batch.items():
         rows.select(*SOURCE_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
             f"{landed_path(folder, name)}/batch={batch_id}"
         )
-    after = {name: landed_rows(spark, folder, name) for name in PANEL_SOURCES}
-    before = {name: landed_rows(spark, folder, name, before_batch=batch_id) for name in batch}
-    stored = storage.read_table(spark, panel_path(folder))
-
-    measures = income.chosen_measures(after["personal_income"])
-    full = stored is None or "zip_pages" in batch
-    if "personal_income" in batch and not full:
-        full = income.chosen_measures(before["personal_income"]) != measures
-
-    if full:
-        fresh = county_panel({
-            "population": population.population_profile(after["pop_by_age"]),
-            "income": income.income_profile(after["personal_income"], measures=measures),
-            "revenue": revenue.annual_revenue(after["revenue_monthly"], after["tax_monthly"]),
-            "unemployment": unemployment.unemployment_profile(after["unemployment_rates"]),
-            "shops": shops.shop_counts(license_roster(after["license_cells"]), zip_lookup(after["zip_pages"])),
-        })
-        storage.replace_table(fresh, panel_path(folder))
-        return storage.read_table(spark, panel_path(folder))
-
-    keys, years = _touched(spark, folder, batch, before, after)
-    grid = _restrict(population.county_year_grid(after["pop_by_age"]), F.col("county"), F.col("year"), keys, years)
-    pop = after["pop_by_age"]
-    inc = after["personal_income"]
-    sales, tax = after["revenue_monthly"], after["tax_monthly"]
-    rates = after["unemployment_rates"]
-    cells = after["license_cells"]
-    relevant_years = sorted(set(years) | set(distinct_values(keys, "year", limit=None)))
-    cells = cells.where(year_of(file_stem("file_path")).isin(relevant_years) | (F.col("row_no") <= 1))
-    shop_rows = shops.shop_counts(license_roster(cells), zip_lookup(after["zip_pages"]))
-    fresh = county_panel({
-        "population": population.population_profile(
-            _restrict(pop, F.col("county"), F.col("year"), keys, years), grid),
-        "income": income.income_profile(
-            _restrict(inc, strip_token("areaname"), F.col("periodyear"), keys, years), measures=measures),
-        "revenue": revenue.annual_revenue(
-            _restrict(sales, F.col("county"), F.col("year"), keys, years),
-            _restrict(tax, F.col("county"), F.col("year"), keys, years)),
-        "unemployment": unemployment.unemployment_profile(
-            _restrict(rates, strip_token("areaname"), F.col("periodyear"), keys, years)),
-        "shops": _restrict(shop_rows, F.col("county"), F.col("year"), keys, years),
-    })
-    marked = broadcast_if_small(keys.withColumn("_touched", F.lit(True)))
-    kept = (
-        stored.join(marked, KEYS, "left")
-        .where(F.col("_touched").isNull() & ~F.col("year").isin(years))
-        .select(*stored.columns)
-    )
-    storage.replace_table(kept.unionByName(fresh), panel_path(folder))
-    return storage.read_table(spark, panel_path(folder))
-
-
-def _touched(spark: SparkSession, folder: str, batch: dict[str, DataFrame], before: dict[str, DataFrame],
-             after: dict[str, DataFrame]) -> tuple[DataFrame, list[int]]:
-    """The county-years and whole years whose panel rows a batch can change."""
-    parts = [spark.createDataFrame([], KEY_SCHEMA)]
-    years: set[int] = set()
-    if "pop_by_age" in batch:
-        rows = batch["pop_by_age"]
-        parts.append(_county_years(rows, F.col("county"), F.col("year")))
-        old = before["pop_by_age"]
-        new_counties = rows.select("county").distinct().join(old.select("county").distinct(), "county", "left_anti")
-        all_years = distinct_values(after["pop_by_age"], "year", limit=None)
-        parts.append(new_counties.withColumn("year", F.explode(F.array(*[F.lit(y).cast("int") for y in all_years]))))
-        years |= set(distinct_values(rows, "year", limit=None)) - set(distinct_values(old, "year", limit=None))
-    for name in ("revenue_monthly", "tax_monthly"):
-        if name in batch:
-            parts.append(_county_years(batch[name], F.col("county"), F.col("year")))
-    for name in ("personal_income", "unemployment_rates"):
-        if name in batch:
-            parts.append(_county_years(batch[name], strip_token("areaname"), F.col("periodyear")))
-    if "license_cells" in batch:
-        touched = {r.file_path for r in batch["license_cells"].select("file_path").distinct().collect()}
-        affected, _ = related_files(touched, _known_files(spark, folder))
-        for path in affected:
-            stem = posixpath.splitext(posixpath.basename(path))[0]
-            if stem[-4:].isdigit():
-                years.add(int(stem[-4:]))
-    keys = parts[0]
-    for p in parts[1:]:
-        keys = keys.unionByName(p)
-    storage.storage_root(spark)
-    # Written once to the checkpoint folder: every restriction and size check reuses it.
-    return keys.distinct().checkpoint(eager=True), sorted(years)
+    panel = storage.read_table(spark, table)
+    label = str(batch_id)
+    changed: list[DataFrame | None] = []
+    for subject in SUBJECTS:
+        if panel is None or set(SUBJECT_SOURCES[subject]) & set(batch):
+            keys, fresh = _changes(spark, folder, subject, batch_id, batch, panel)
+            path = subject_path(folder, subject)
+            _merge(path, storage.read_table(spark, path), keys, fresh, label)
+            changed.append(keys)
+    subjects = {s: storage.read_table(spark, subject_path(folder, s)) for s in SUBJECTS}
+    if any(keys is None for keys in changed):
+        _merge(table, None, None, county_panel(subjects), label)
+    elif changed:
+        keys = changed[0]
+        for more in changed[1:]:
+            keys = keys.unionByName(more)
+        keys = _written(keys.distinct())
+        _merge(table, panel, keys, county_panel({s: _within(rows, keys) for s, rows in subjects.items()}), label)
+    return storage.read_table(spark, table)

@@ -1,8 +1,7 @@
 """County map data: outlines, log-scaled colour classes and the per-county map feed.
 
-Outlines and panel rows are paired by name, never by position. Colour class ranges are computed
-per year with an aggregation and joined back on the year, so no step needs the whole table in one
-task.
+Outlines and panel rows are paired by name, never by position. The range behind the colour classes
+is one row from an aggregation, so no step needs the whole table in one task.
 """
 
 from __future__ import annotations
@@ -12,21 +11,25 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import log_class
 from ..sources.catalog import load
-from .panel import county_panel, market_features, panel_inputs
+from .panel import current_panel, market_features_job
 
 DEFAULT_YEAR = 2018
 DEFAULT_STATE = "qa"
 CLASSES = 6
 
 
-def with_log_classes(df: DataFrame, value: str, group: list[str], name: str = "color_class") -> DataFrame:
-    """Adds ``name``: the log class of ``value`` within the positive range of its ``group``."""
+def with_log_classes(df: DataFrame, value: str, of: DataFrame | None = None, name: str = "color_class") -> DataFrame:
+    """Adds ``name``: the log class of ``value`` within the positive range that it has in ``of``.
+
+    ``of`` defaults to ``df``; it may hold the same values without the columns that the range doesn't need.
+    """
     positive = F.when(F.col(value) > 0, F.col(value))
-    ranges = df.groupBy(*group).agg(F.min(positive).alias("_lo"), F.max(positive).alias("_hi"))
+    ends = F.struct(F.min(positive).alias("lo"), F.max(positive).alias("hi"))
     return (
-        df.join(ranges, group, "left")
+        df.withColumn("_range", (df if of is None else of).agg(ends).scalar())
+        .withColumn("_lo", F.col("_range.lo")).withColumn("_hi", F.col("_range.hi"))
         .withColumn(name, log_class(value, "_lo", "_hi", CLASSES))
-        .drop("_lo", "_hi")
+        .drop("_range", "_lo", "_hi")
     )
 
 
@@ -38,7 +41,7 @@ def customers(df: DataFrame) -> DataFrame:
 def log_bins(features: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each county row of a year with consumers in thousands and its colour class."""
     rows = customers(features.where(F.col("year") == year).select("county", "year", "total_expected_consumers"))
-    return with_log_classes(rows, "customers", ["year"]).select("county", "year", "customers", "color_class")
+    return with_log_classes(rows, "customers").select("county", "year", "customers", "color_class")
 
 
 def map_feed(features: DataFrame, shapes: DataFrame, year: int = DEFAULT_YEAR,
@@ -48,8 +51,9 @@ def map_feed(features: DataFrame, shapes: DataFrame, year: int = DEFAULT_YEAR,
     outlines = shapes.where(F.col("state") == state).select(
         F.col("name").alias("county"), "shape_id", "lons", "lats"
     )
-    joined = customers(rows.join(outlines, "county", "inner"))
-    return with_log_classes(joined, "customers", ["year"]).select(
+    rows = customers(rows)
+    drawn = rows.join(outlines.select("county"), "county", "left_semi")
+    return with_log_classes(rows.join(outlines, "county", "inner"), "customers", drawn).select(
         "county", "shape_id", "lons", "lats", "unemprate", "customers", "color_class"
     )
 
@@ -89,12 +93,12 @@ def unmatched_shapes(panel: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def log_bins_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return log_bins(market_features(county_panel(panel_inputs(spark, source_dir))), year)
+    return log_bins(market_features_job(spark, source_dir), year)
 
 
 def map_feed_job(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR,
                  state: str = DEFAULT_STATE) -> DataFrame:
-    features = market_features(county_panel(panel_inputs(spark, source_dir)))
+    features = market_features_job(spark, source_dir)
     return map_feed(features, load(spark, source_dir, "county_shapes"), year, state)
 
 
@@ -103,7 +107,7 @@ def shape_vertices_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_shapes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unmatched_shapes(county_panel(panel_inputs(spark, source_dir)), load(spark, source_dir, "county_shapes"))
+    return unmatched_shapes(current_panel(spark, source_dir), load(spark, source_dir, "county_shapes"))
 
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -15,11 +15,13 @@ from pyspark import inheritable_thread_target
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import storage
-from .panel import FEATURES, KEYS, LABEL, county_panel, market_features, model_set, panel_inputs
+from ..operators.relational import distinct_values
+from ..sources.catalog import load
+from .panel import FEATURES, KEYS, LABEL, market_features_job, model_set
 
 TEST_YEAR = 2018
 TREES = 200
@@ -224,18 +226,95 @@ def revenue_forecast(split_df: DataFrame, features: DataFrame, year: int = TEST_
     return estimates.unionByName(evaluation, allowMissingColumns=True)
 
 
-# Jobs over a folder of raw tables.
+def next_shop_gain(split_df: DataFrame, features: DataFrame, year: int = TEST_YEAR, trees: int = TREES) -> DataFrame:
+    """Counties of a year by the revenue that the forest expects from one more recreational shop.
 
-def _features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return market_features(county_panel(panel_inputs(spark, source_dir)))
+    Repeated rows of a county count once, with the mean of their estimates. The gain can be 0 or negative,
+    as the forest only knows markets like those it was fitted on.
+    """
+    model = fit_forest(_train(split_df), trees)
+    rows = features.where(F.col("year") == year).select(*KEYS, *FEATURES, F.lit(0).alias(LABEL), F.col("rec").alias("_shops"))
+    both = rows.withColumn("_more", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("rec", F.col("rec") + F.col("_more"))
+    estimate = lambda more: F.avg(F.when(F.col("_more") == more, F.col("predicted")))
+    gains = model.transform(assembled(both)).groupBy(*KEYS).agg(
+        F.max("med").alias("med"), F.max("_shops").alias("rec"),
+        estimate(0).alias("estimated_rev"), estimate(1).alias("estimated_rev_next"),
+    ).withColumn("gain", F.col("estimated_rev_next") - F.col("estimated_rev"))
+    # One row for each county of one year.
+    order = Window.orderBy(F.col("gain").desc(), "county")
+    return gains.select(F.row_number().over(order).alias("rank"), *gains.columns)
+
+
+def revenue_projection(split_df: DataFrame, features: DataFrame, year: int = TEST_YEAR, ahead: tuple[int, ...] = (5, 10)) -> DataFrame:
+    """Revenue of each county some years ahead, if its population goes on growing as it did.
+
+    Growth is the yearly factor since the first year with people, or 1 if that is the base year. It applies
+    to people and expected consumers; the linear model gives the revenue. Repeated rows of a county count
+    once, with the mean of their estimates.
+    """
+    model = fit_linear(_train(split_df))
+    people = features.where((F.col("global_total_pop") > 0) & (F.col("year") < year))
+    first = people.groupBy("county").agg(F.min(F.struct("year", "global_total_pop")).alias("_first"))
+    growth = F.when(F.col("_first").isNotNull(), F.pow(
+        F.col("global_total_pop") / F.col("_first.global_total_pop"), 1 / (F.lit(year) - F.col("_first.year"))
+    )).otherwise(1.0)
+    rows = features.where(F.col("year") == year).select(*KEYS, *FEATURES, LABEL).join(first, "county", "left")
+    steps = rows.withColumn("_growth", growth).withColumn("years_ahead", F.explode(F.array(*map(F.lit, (0, *ahead)))))
+    factor = F.pow("_growth", "years_ahead")
+    grown = steps.withColumns({c: F.col(c) * factor for c in ("global_total_pop", "total_expected_consumers")})
+    estimates = model.transform(assembled(grown)).groupBy("county", "years_ahead").agg(
+        F.max("global_total_pop").alias("global_total_pop"), F.max(LABEL).alias("base_rev"), F.avg("predicted").alias("projected_rev")
+    )
+    estimates = frozen(estimates)
+    base = estimates.where("years_ahead = 0").select("county", F.col("projected_rev").alias("base_estimate"))
+    return estimates.where("years_ahead > 0").join(base, "county").select(
+        "county", "years_ahead", (F.col("years_ahead") + year).alias("year"), "global_total_pop", "base_rev", "base_estimate", "projected_rev"
+    )
+
+
+def revenue_backtest(models: DataFrame, trees: int = TREES) -> DataFrame:
+    """Held-out errors of both models for each year that has earlier ones, trained on these alone.
+
+    ``models`` has few years however many counties it has; each is one fit of either model.
+    """
+    models = frozen(models)
+    spark = models.sparkSession
+    years = distinct_values(models, "year", limit=None)
+
+    def tested(year: int) -> tuple:
+        split_df = holdout_split(models, year, past_only=True)
+        train = _train(split_df)
+        test = split_df.where(F.col("split") == "test")
+        linear = holdout_rmse(predictions(fit_linear(train), test)).first()
+        forest = holdout_rmse(predictions(fit_forest(train, trees), test)).first()
+        return year, train.count(), linear["test_rows"], linear["rmse"], forest["rmse"]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(inheritable_thread_target(spark)(tested), years[1:]))
+    return spark.createDataFrame(rows, "year int, train_rows long, test_rows long, linear_rmse double, forest_rmse double")
+
+
+def estimate_map(split_df: DataFrame, features: DataFrame, shapes: DataFrame, year: int = TEST_YEAR,
+                 state: str = "qa", trees: int = TREES) -> DataFrame:
+    """County outlines of a state with their revenue: the actual one, or the forest's estimate where there is none."""
+    model = fit_forest(_train(split_df), trees)
+    rows = model.transform(assembled(features.where(F.col("year") == year).select(*KEYS, *FEATURES, LABEL)))
+    estimated = F.col(LABEL) == 0
+    revenue = rows.select(
+        *KEYS, LABEL, estimated.alias("estimated"), F.when(estimated, F.col("predicted")).otherwise(F.col("label")).alias("revenue")
+    )
+    outlines = shapes.where(F.col("state") == state).select(F.col("name").alias("county"), "shape_id", "lons", "lats")
+    return revenue.join(outlines, "county").select(*KEYS, "shape_id", "lons", "lats", LABEL, "estimated", "revenue")
 
 
+# Jobs over a folder of raw tables.
+
 def split_job_input(spark: SparkSession, source_dir: str, test_year: int = TEST_YEAR) -> DataFrame:
-    return frozen(holdout_split(model_set(_features(spark, source_dir)), test_year))
+    return frozen(holdout_split(model_set(market_features_job(spark, source_dir)), test_year))
 
 
 def holdout_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return holdout_split(model_set(_features(spark, source_dir)))
+    return holdout_split(model_set(market_features_job(spark, source_dir)))
 
 
 def minmax_scale_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,17 +346,42 @@ def feature_importances_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_unserved_job(spark: SparkSession, source_dir: str, year: int = TEST_YEAR) -> DataFrame:
-    features = frozen(_features(spark, source_dir))
+    features = frozen(market_features_job(spark, source_dir))
     split_df = frozen(holdout_split(model_set(features)))
     return score_unserved(split_df, features, year)
 
 
 def revenue_forecast_job(spark: SparkSession, source_dir: str, year: int = TEST_YEAR) -> DataFrame:
-    features = frozen(_features(spark, source_dir))
+    features = frozen(market_features_job(spark, source_dir))
     split_df = frozen(holdout_split(model_set(features)))
     return revenue_forecast(split_df, features, year)
 
 
+def _split_and_features(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    features = market_features_job(spark, source_dir)
+    return frozen(holdout_split(model_set(features))), features
+
+
+def next_shop_gain_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return next_shop_gain(*_split_and_features(spark, source_dir))
+
+
+def revenue_projection_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_projection(*_split_and_features(spark, source_dir))
+
+
+def revenue_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_backtest(model_set(market_features_job(spark, source_dir)))
+
+
+def estimate_map_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the map of actual and estimated revenue as its stored table's new version and returns it."""
+    table = storage.job_folder(spark, "estimate_map", source_dir) + "/rows"
+    split_df, features = _split_and_features(spark, source_dir)
+    storage.replace_table(estimate_map(split_df, features, load(spark, source_dir, "county_shapes")), table)
+    return storage.read_table(spark, table)
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 def _holdout_sql() -> str:

@@ -6,7 +6,8 @@ counts. Their raw inputs can be large, but the joins run on reduced tables of a
 county and year. Every remaining null becomes 0.
 
 ``county_panel`` and ``model_set`` store their results as replaceable tables (see ``storage``);
-``refresh`` rebuilds both from the raw tables.
+``refresh`` rebuilds both from the raw tables. Jobs that only read the panel use the stored one for as
+long as the raw tables' files are the ones it was built from.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions.columns import row_sum, safe_ratio, strip_token
 from ..operators.relational import broadcast_if_small, outer_join_all
-from ..sources.catalog import load
+from ..sources.catalog import load, source_state
 from ..sources.licenses import license_roster
 from ..sources.zip_pages import zip_lookup
 from . import income, population, revenue, shops, unemployment
 
+PANEL_SOURCES = ["pop_by_age", "revenue_monthly", "tax_monthly", "personal_income",
+                 "unemployment_rates", "license_cells", "zip_pages"]
 KEYS = ["county", "year"]
 SUBJECTS = ["population", "income", "revenue", "unemployment", "shops"]
 FLOAT_COLUMNS = {"unemprate"}
@@ -267,8 +270,9 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     switched to its new version by one new pointer file.
     """
     panel_path = panel_table(spark, source_dir)
+    state = source_state(spark, source_dir, PANEL_SOURCES)
     panel = county_panel(panel_inputs(spark, source_dir))
-    panel_version = storage.write_version(panel, panel_path, partition_by=PANEL_PARTITIONS)
+    panel_version = storage.write_version(panel, panel_path, PANEL_PARTITIONS, state)
     written = spark.read.parquet(panel_version).select(*panel.columns)
     model_path = model_set_table(spark, source_dir)
     model_version = storage.write_version(model_set(market_features(written)), model_path)
@@ -281,19 +285,28 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def county_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the panel, stores it as the new version of the panel table and returns it."""
-    path = panel_table(spark, source_dir)
+    state = source_state(spark, source_dir, PANEL_SOURCES)
     panel = county_panel(panel_inputs(spark, source_dir))
-    storage.replace_table(panel, path, partition_by=PANEL_PARTITIONS)
-    return stored_panel(spark, source_dir).select(*panel.columns)
+    storage.replace_table(panel, panel_table(spark, source_dir), PANEL_PARTITIONS, state)
+    return stored_panel(spark, source_dir)
 
 
-def stored_panel(spark: SparkSession, source_dir: str) -> DataFrame | None:
+def stored_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current stored panel, partitioned by year, so a year filter reads only that year."""
-    return storage.read_table(spark, panel_table(spark, source_dir))
+    rows = storage.read_table(spark, panel_table(spark, source_dir))
+    return rows.select(*KEYS, *[c for c in rows.columns if c not in KEYS])
+
+
+def current_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored panel, built anew first if a file of the raw tables has changed since."""
+    state = source_state(spark, source_dir, PANEL_SOURCES)
+    if storage.current_label(spark, panel_table(spark, source_dir)) != state:
+        return county_panel_job(spark, source_dir)
+    return stored_panel(spark, source_dir)
 
 
 def panel_duplicate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return panel_duplicate_keys(county_panel(panel_inputs(spark, source_dir)))
+    return panel_duplicate_keys(current_panel(spark, source_dir))
 
 
 def panel_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,7 +314,7 @@ def panel_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def market_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return market_features(county_panel(panel_inputs(spark, source_dir)))
+    return market_features(current_panel(spark, source_dir))
 
 
 def model_set_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Population by age: bands, the wide county-year profile, consumer estimates and checks.
 
 ``pop_by_age`` is the largest source and one county may hold a large share of its rows. Every job
-here reduces it with a single hash aggregation (partial sums map-side, so a hot county is
-pre-aggregated before the shuffle) and only then joins, at county-year grain.
+here reads it once and reduces it with a single hash aggregation (partial sums map-side, so a hot
+county is pre-aggregated before the shuffle). The reduced rows are written to the checkpoint folder,
+and the grid of counties and years and all joins start from them.
 """
 
 from __future__ import annotations
@@ -33,24 +34,25 @@ def county_year_grid(pop: DataFrame) -> DataFrame:
 
 
 def banded_sums(pop: DataFrame) -> DataFrame:
-    """Sums of the three measures per (county, year, band) over rows that have a band.
+    """Sums of the three measures per (county, year, band), written once.
 
-    The band is computed once per row in a projection, and the aggregation reduces each
-    partition to a few rows per county-year before the shuffle.
+    Rows whose age has no band are summed under a null band, so that the result names every county
+    and year of ``pop``.
     """
-    lowest, highest = AGE_BANDS[0][2], AGE_BANDS[-1][3]
-    return (
-        pop.where(F.col("age").between(lowest, highest))
-        .select("county", "year", age_band("age").alias("band"), *MEASURES)
+    sums = (
+        pop.select("county", "year", age_band("age").alias("band"), *MEASURES)
         .groupBy("county", "year", "band")
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
     )
+    storage.storage_root(pop.sparkSession)
+    return sums.checkpoint(eager=True)
 
 
 def age_bands(pop: DataFrame) -> DataFrame:
     """Population per county, year and band on the full county x year x band grid."""
-    grid = county_year_grid(pop).withColumn("band", F.explode(F.array(*map(F.lit, BAND_LABELS))))
-    return grid.join(banded_sums(pop), ["county", "year", "band"], "left").select(
+    sums = banded_sums(pop)
+    grid = county_year_grid(sums).withColumn("band", F.explode(F.array(*map(F.lit, BAND_LABELS))))
+    return grid.join(sums, ["county", "year", "band"], "left").select(
         "county", "year", "band", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES]
     )
 
@@ -63,12 +65,13 @@ def band_sums(pop: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     county x year grid of ``pop``) with zeros.
     """
     names = [f"{m}_{SUFFIX[label]}" for m in MEASURES for label in BAND_LABELS]
-    wide = banded_sums(pop).groupBy("county", "year").agg(*[
+    sums = banded_sums(pop)
+    wide = sums.groupBy("county", "year").agg(*[
         F.sum(F.when(F.col("band") == label, F.col(m))).alias(f"{m}_{SUFFIX[label]}")
         for m in MEASURES
         for label in BAND_LABELS
     ])
-    grid = county_year_grid(pop) if grid is None else grid
+    grid = county_year_grid(sums) if grid is None else grid
     return grid.join(wide, ["county", "year"], "left").select(
         "county", "year", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names]
     )

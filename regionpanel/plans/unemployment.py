@@ -40,6 +40,24 @@ def monthly_unemployment(rates: DataFrame) -> DataFrame:
     )
 
 
+def employment_stability(rates: DataFrame) -> DataFrame:
+    """How much employment varies over the months of a year, relative to its mean; lower is steadier.
+
+    Only the latest benchmark of each month of an area counts. A population standard deviation is used, so a
+    single month gives 0; without anyone employed the variation is null.
+    """
+    rows = final_county_rows(rates, MONTHLY).where(F.col("adjusted") == 0)
+    months = rows.groupBy("area", "periodyear", "period").agg(
+        F.max(F.struct("benchmark", "emplab", strip_token("areaname").alias("county"))).alias("_latest")
+    )
+    employed = F.col("_latest.emplab")
+    mean = F.avg(employed)
+    return months.groupBy(F.col("_latest.county").alias("county"), F.col("periodyear").alias("year")).agg(
+        F.count("*").alias("months"), mean.alias("mean_employed"),
+        F.when(mean != 0, F.stddev_pop(employed) / mean).alias("employment_variation"),
+    )
+
+
 def unemployment_revisions(rates: DataFrame) -> DataFrame:
     """Final annual county rows present in more than one benchmark version."""
     latest = F.max(F.struct("benchmark", "areaname"))
@@ -74,6 +92,10 @@ def unemployment_revisions_job(spark: SparkSession, source_dir: str) -> DataFram
     return unemployment_revisions(load(spark, source_dir, "unemployment_rates"))
 
 
+def employment_stability_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employment_stability(load(spark, source_dir, "unemployment_rates"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 _COUNTY_SQL = r"regexp_replace(replace(areaname, 'County', ''), '^\s+|\s+$', '', 'g')"
@@ -97,3 +119,15 @@ SELECT area,
 FROM unemployment_rates WHERE periodtype = 1 AND areatyname = 'County' AND prelim = 0
 GROUP BY area, periodyear HAVING count(*) >= 2
 """
+
+EMPLOYMENT_STABILITY_SQL = r"""
+WITH m AS (
+  SELECT regexp_replace(replace(areaname, 'County', ''), '^\s+|\s+$', '', 'g') AS county, periodyear, emplab
+  FROM unemployment_rates
+  WHERE periodtype = 3 AND areatyname = 'County' AND prelim = 0 AND adjusted = 0
+  QUALIFY row_number() OVER (PARTITION BY area, periodyear, period ORDER BY benchmark DESC) = 1
+)
+SELECT county, periodyear AS year, count(*)::BIGINT AS months, avg(emplab)::DOUBLE AS mean_employed,
+       CASE WHEN avg(emplab) <> 0 THEN stddev_pop(emplab) / avg(emplab) END AS employment_variation
+FROM m GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions.columns import as_text
 from ..operators.relational import first_and_last, page_of
-from .panel import county_panel, panel_inputs
+from .panel import current_panel
 
 PREVIEW_ROWS = 50
 PAGE_SIZE = 10
@@ -52,12 +52,12 @@ def browse(panel: DataFrame, term: str = "", sort: str = "county", ascending: bo
 
 
 def preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return preview(county_panel(panel_inputs(spark, source_dir)))
+    return preview(current_panel(spark, source_dir))
 
 
 def browse_job(spark: SparkSession, source_dir: str, term: str = "", sort: str = "county",
                ascending: bool = True, page: int = 1) -> DataFrame:
-    return browse(county_panel(panel_inputs(spark, source_dir)), term, sort, ascending, page)
+    return browse(current_panel(spark, source_dir), term, sort, ascending, page)
 
 
 def _preview_sql() -> str:

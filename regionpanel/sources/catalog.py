@@ -68,6 +68,17 @@ def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
+def source_state(spark: SparkSession, source_dir: str, names: list[str]) -> str:
+    """Letters and digits that change when a file of the raw tables ``names`` is added, changed or removed.
+
+    Spark lists the files and combines a hash of each file's path, size and time; their content isn't read.
+    """
+    paths = [source_path(source_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    of_file = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.concat(F.hex(F.bit_xor(of_file)), F.lit("n"), F.count("*").cast("string"))).first()[0]
+
+
 def _strip_nullability(dtype: T.DataType) -> T.DataType:
     if isinstance(dtype, T.StructType):
         return T.StructType(

@@ -126,6 +126,16 @@ def with_file_facts(cells: DataFrame, table_layouts: dict[str, str] | None = Non
     )
 
 
+def header_group(path: str | Column = "file_path") -> list[Column]:
+    """``folder`` and ``header_stem`` of the file whose header a file uses: its own or a borrowed one.
+
+    Files that agree in both depend on the same header, so their rows are derived together.
+    """
+    stem = file_stem(path)
+    borrowed = _by_layout(_layout_of(col(path), stem, TABLE_LAYOUTS), "header_from", "string")
+    return [file_folder(path).alias("folder"), F.coalesce(borrowed, stem).alias("header_stem")]
+
+
 # Highest row number any layout keeps its header on; a plain bound the Parquet reader can use.
 MAX_HEADER_ROW = max(l.header_row for l in LAYOUTS.values() if l.header_row is not None)
 

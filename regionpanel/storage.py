@@ -18,12 +18,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _POINTER = "_CURRENT"
 
 # Layout version of job folders; stream checkpoints and stored state of an older layout are
 # never resumed from.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -76,9 +77,22 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{pointers[-1][1]}" if pointers else None
 
 
-def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Writes ``df`` as a new, not yet visible version of ``table`` and returns its folder."""
-    version = f"v-{uuid.uuid4().hex}"
+def current_label(spark: SparkSession, table: str) -> str | None:
+    """The label that the current version of ``table`` was written with, or None."""
+    version = current_version(spark, table)
+    parts = version.rsplit("/", 1)[-1].split("-") if version else []
+    return parts[1] if len(parts) == 3 else None
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None, label: str | None = None) -> str:
+    """Writes ``df`` as a new, not yet visible version of ``table`` and returns its folder.
+
+    ``label``, letters and digits, says what the version was made from. Rows of one partition are gathered
+    before the write, so that a partition has few files.
+    """
+    version = "-".join(["v", *([label] if label else []), uuid.uuid4().hex])
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -105,9 +119,9 @@ def commit_version(spark: SparkSession, table: str, version_path: str, attempts:
     raise RuntimeError(f"could not switch {table} to {name}")
 
 
-def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None, label: str | None = None) -> str:
     """Writes ``df`` as the new whole content of ``table`` and switches readers to it."""
-    version = write_version(df, table, partition_by)
+    version = write_version(df, table, partition_by, label)
     commit_version(df.sparkSession, table, version)
     return version
 

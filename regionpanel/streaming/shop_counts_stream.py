@@ -4,97 +4,70 @@ A cell row's meaning depends on its file: the header row decides which cell is t
 row equal to the header is junk. Rows of one file may arrive over several batches, in any order,
 so each micro-batch:
 
-1. lands its rows in a stored cell table, partitioned by file (rewriting the same batch folder
-   if the batch is replayed after a stop);
-2. re-derives the roster of every file the batch touched, plus the files that borrow a touched
-   file's header, from all landed rows of those files (partition-pruned reads);
+1. lands its rows in a stored cell table, partitioned by the year in the name of the file whose header
+   counts (rewriting the same batch folder if the batch is replayed after a stop);
+2. re-derives the roster of every file the batch touched, plus the files that use the same header,
+   from all landed rows of those files (semi joins on the header's file; only their years are read);
 3. replaces those files' per-(file, county, year) counts in a stored contributions table.
 
 After each batch the result table (the contributions summed per county and year) is replaced
-too, so it always equals ``shop_counts`` over the rows landed so far. Work per batch grows with the files it touches, not with the whole table.
+too, so it always equals ``shop_counts`` over the rows landed so far. Work per batch grows with the
+years of the files it touches, not with the whole table.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import storage
+from ..operators.relational import broadcast_if_small, distinct_values
 from ..plans.shops import shop_counts
 from ..sources.catalog import SOURCE_SCHEMAS, load
-from ..sources.licenses import LAYOUTS, TABLE_LAYOUTS, license_roster
+from ..sources.licenses import header_group, license_roster, year_of
 from ..sources.zip_pages import zip_lookup
 from .common import file_stream, run_to_completion
 
 CONTRIB_SCHEMA = "file_path string, county string, year int, med bigint, rec bigint"
-FILES_SCHEMA = "file_path string"
 RESULT_SCHEMA = "county string, year int, med bigint, rec bigint"
 
 
-def _file_key(path_col: str = "file_path"):
-    return F.xxhash64(F.col(path_col)).cast("string")
-
-
-def _stem(path: str) -> str:
-    return posixpath.splitext(posixpath.basename(path))[0]
-
-
-def related_files(touched: set[str], known: set[str]) -> tuple[set[str], set[str]]:
-    """Files whose roster must be re-derived, and the files to read to derive them.
-
-    A file borrowing another's header is re-derived when its lender is touched, and reading a
-    borrower also needs its lender's rows.
-    """
-    borrowers = {s: LAYOUTS[l].header_from for s, l in TABLE_LAYOUTS.items() if LAYOUTS[l].header_from}
-    affected = set(touched)
-    for f in known:
-        lender = borrowers.get(_stem(f))
-        if lender and any(posixpath.dirname(t) == posixpath.dirname(f) and _stem(t) == lender for t in touched):
-            affected.add(f)
-    needed = set(affected)
-    for f in affected:
-        lender = borrowers.get(_stem(f))
-        if lender:
-            needed |= {k for k in known if posixpath.dirname(k) == posixpath.dirname(f) and _stem(k) == lender}
-    return affected, needed
-
-
 def maintain_shop_counts(spark: SparkSession, cells: DataFrame, lookup: DataFrame, folder: str) -> DataFrame:
     """Runs the cell stream to completion and returns shop counts over all rows so far."""
+    storage.storage_root(spark)
     landed_root = f"{folder}/landed"
     contrib_table = f"{folder}/contributions"
-    files_table = f"{folder}/files"
     result_table = f"{folder}/shop_counts"
     landed_schema = T.StructType(
         SOURCE_SCHEMAS["license_cells"].fields
-        + [T.StructField("batch", T.IntegerType()), T.StructField("file_key", T.StringType())]
+        + [T.StructField("batch", T.IntegerType()), T.StructField("header_year", T.IntegerType())]
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = {r.file_path for r in batch.select("file_path").distinct().collect()}
-        if not touched:
+        if batch.isEmpty():
             return
-        (batch.withColumn("file_key", _file_key())
-         .write.mode("overwrite").partitionBy("file_key").parquet(f"{landed_root}/batch={batch_id}"))
-        previous = storage.read_table(spark, files_table, FILES_SCHEMA)
-        known = set(touched) | ({r.file_path for r in previous.collect()} if previous is not None else set())
-        storage.replace_table(spark.createDataFrame(sorted((k,) for k in known), FILES_SCHEMA), files_table)
-        affected, needed = related_files(touched, known)
-        keys = [r.k for r in spark.createDataFrame([(f,) for f in needed], "file_path string")
-                .select(_file_key().alias("k")).collect()]
+        header_year = F.coalesce(year_of(header_group()[1]), F.lit(0))
+        (batch.withColumn("header_year", header_year)
+         .write.mode("overwrite").partitionBy("header_year").parquet(f"{landed_root}/batch={batch_id}"))
+        touched = batch.select(*header_group(), header_year.alias("header_year")).distinct()
+        touched = touched.checkpoint(eager=True)
+        groups = broadcast_if_small(touched.select("folder", "header_stem"))
+        # Few however many files there are.
+        years = distinct_values(touched, "header_year", limit=None)
         landed = (spark.read.schema(landed_schema)
                   .option("basePath", landed_root).parquet(landed_root)
-                  .where(F.col("file_key").isin(keys) & F.col("file_path").isin(sorted(needed)))
+                  .where(F.col("header_year").isin(years))
+                  .select("file_path", "row_no", "cells", *header_group())
+                  .join(groups, ["folder", "header_stem"], "left_semi")
                   .select("file_path", "row_no", "cells")
                   .dropDuplicates(["file_path", "row_no"]))
-        roster = license_roster(landed).where(F.col("file_path").isin(sorted(affected)))
         # Counted per file, so each file's contribution can be replaced on its own.
-        fresh = shop_counts(roster, lookup, keys=("file_path", "county", "year"))
+        fresh = shop_counts(license_roster(landed), lookup, keys=("file_path", "county", "year"))
         current = storage.read_table(spark, contrib_table, CONTRIB_SCHEMA)
-        kept = None if current is None else current.where(~F.col("file_path").isin(sorted(affected)))
+        kept = None if current is None else (
+            current.select("*", *header_group()).join(groups, ["folder", "header_stem"], "left_anti").select(*current.columns)
+        )
         rows = fresh if kept is None else kept.unionByName(fresh)
         storage.replace_table(rows, contrib_table)
         storage.replace_table(county_totals(storage.read_table(spark, contrib_table, CONTRIB_SCHEMA)), result_table)

@@ -58,7 +58,9 @@ def test_lookups_are_broadcast_and_filters_reach_the_scan(spark, sf_small):
     inc = income.income_profile(catalog.load(spark, sf_small, "personal_income"))
     assert "GreaterThan(periodyear,1989)" in _plan(inc)
     pop = population.population_profile(catalog.load(spark, sf_small, "pop_by_age"))
-    assert "GreaterThanOrEqual(age,0)" in _plan(pop)
+    # The raw table was read once, when its sums were written; the grid and all joins start from these.
+    assert "FileScan" not in _plan(pop)
+    assert "FileScan" not in _plan(population.age_bands(catalog.load(spark, sf_small, "pop_by_age")))
 
 
 def test_python_runs_only_in_the_entity_decoder(spark, sf_small):
