@@ -4,6 +4,10 @@ A page is cut into flat blocks of text at every tag that isn't inline. A block i
 number of words and share of linked words, by those of its neighbours, and by whether it stands in an
 article or in a part such as a menu, footer or comment section. A decision tree, trained on a small table
 of labelled blocks, tells the article's blocks from the rest.
+
+Names of elements tell such parts, but some names mislead: a section named "search" can be a chapter, and a
+form can wrap the whole page. So an element that holds the article never counts as another part, and where
+articles use a name as well, a second tree weighs it against the words and links of the whole element.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,15 +30,23 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
-ASIDE = frozenset("nav footer aside form menu dialog figure".split())
-
-# Words in the class, id or role of an element that holds something else than the article.
-_OTHER = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|repl(?:y|ies)|respond|search|share|"
-    r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])"
+ASIDE = frozenset("nav footer aside menu dialog".split())
+NEVER_ASIDE = ARTICLE | {"html", "body"}
+
+# Words for something else than the article. An element has such a part's name (class, id or role) if the whole name is
+# made of these words and words for layout. The doubtful ones also name chapters and boxes of articles.
+_SURE = re.compile(
+    r"ads?|advert\w*|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|modal|newsletter|popup|promo|repl(?:y|ies)|"
+    r"respond|sidebar|signup|sponsor\w*|subscribe"
+)
+_DOUBTFUL = re.compile(
+    r"banner|breadcrumbs?|masthead|menu|nav|navbar|navigation|related|search|share|sharing|social|toolbar|widgets?"
+)
+_LAYOUT = re.compile(
+    r"area|articles?|bar|block|body|bottom|box|buttons?|column|container|content|form|global|header|icons?|inner|items?|left|links?|list|"
+    r"main|media|notices?|outer|page|panel|posts?|primary|right|secondary|section|site|stories|text|thread|title|top|wrap|wrapper|[0-9]+(?:x[0-9]+)?|"
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|select|textarea|button|title|object)\b.*?(?:</\1\s*>|\Z)"
@@ -53,20 +66,63 @@ class Block(NamedTuple):
     in_other: bool
 
 
+@lru_cache(10_000)
+def otherness(name: str) -> float:
+    """How surely an element called ``name`` holds something else than the article: 1, 0.5 or 0."""
+    words = name.lower().replace("_", "-").split("-")
+    sure, doubtful = (any(map(kind.fullmatch, words)) for kind in (_SURE, _DOUBTFUL))
+    if not (sure or doubtful) or not all(_SURE.fullmatch(w) or _DOUBTFUL.fullmatch(w) or _LAYOUT.fullmatch(w) for w in words):
+        return 0.0
+    return 1.0 if sure else 0.5
+
+
+def other_parts(parts: list[tuple[int, float]], texts: list[tuple[int, int, int, int]]) -> list[bool]:
+    """Which of ``parts`` are something else than the article, or lie in such a part.
+
+    A part is the number of the one around it (-1 for the page) and its otherness. A text is its words, its
+    linked words, its part, and the part around its ``article`` or ``main`` element (-2 without one). The last
+    value is for the page itself.
+    """
+
+    def within(rows: list[tuple[int, int]]) -> list[int]:
+        sums = [0] * (len(parts) + 1)
+        for part, n in rows:
+            sums[part] += n
+        for k in range(len(parts) - 1, -1, -1):
+            sums[parts[k][0]] += sums[k]
+        return sums
+
+    plain = within([(part, words - linked) for words, linked, part, _ in texts])
+    framed = within([(frame, words - linked) for words, linked, _, frame in texts if frame > -2])
+    marks = [False] * (len(parts) + 1)
+    for k, (outer, other) in enumerate(parts):
+        # All articles and most words of the page: this is no comment section.
+        holds = framed[k] == framed[-1] > 0 and 2 * plain[k] > plain[-1]
+        marks[k] = marks[outer] or (other == 1 and not holds)
+    rest = [text for text in texts if not marks[text[2]]]
+    words, linked = within([(part, n) for n, _, part, _ in rest]), within([(part, n) for _, n, part, _ in rest])
+    for k, (outer, other) in enumerate(parts):
+        holds = 2 * (words[k] - linked[k]) > words[-1] - linked[-1]
+        doubted = other == 0.5 and not holds and decide(PART_TREE, (words[k], linked[k] / max(words[k], 1)))
+        marks[k] = marks[k] or marks[outer] or bool(doubted)
+    return marks
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """The blocks of text of a page in order, with character references decoded and white space joined."""
     page = page or ""
-    found: list[Block] = []
+    found: list[tuple[str, int, int, int, int]] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in an article, in another part
+    others: list[tuple[int, float]] = []
+    open_tags: list[tuple[str, int, int]] = []  # name, innermost of the others, the one around the article
     links = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(part for part, _ in parts)).split())
         if text:
             linked = sum(len(html.unescape(part).split()) for part, link in parts if link)
-            _, article, other = open_tags[-1] if open_tags else ("", False, False)
-            found.append(Block(text, len(text.split()), linked, article, other))
+            _, other, frame = open_tags[-1] if open_tags else ("", -1, -2)
+            found.append((text, len(text.split()), linked, other, frame))
         parts.clear()
 
     at = 0
@@ -88,13 +144,22 @@ def blocks_of(page: str | None) -> list[Block]:
             if depth is not None:
                 del open_tags[depth:]
         elif name not in VOID and not (name == "p" or tag[4].endswith("/")):
-            _, article, other = open_tags[-1] if open_tags else ("", False, False)
-            named = " ".join(_NAMED.findall(tag[4])).lower().replace("_", "-") if tag[4] else ""
-            other = other or name in ASIDE or (name == "header" and not article) or bool(named and _OTHER.search(named))
-            open_tags.append((name, article or name in ARTICLE, other))
+            _, other, frame = open_tags[-1] if open_tags else ("", -1, -2)
+            if name in ARTICLE:
+                frame = other
+            elif name not in NEVER_ASIDE:
+                names = [n for value in _NAMED.findall(tag[4]) for n in value.strip("\"'").split()] if tag[4] else []
+                mark = 1.0 if name in ASIDE or (name == "header" and frame == -2) else max(map(otherness, names), default=0.0)
+                if name == "form":
+                    mark = max(mark, 0.5)
+                if mark:
+                    others.append((other, mark))
+                    other = len(others) - 1
+            open_tags.append((name, other, frame))
     parts.append((page[at:], links > 0))
     end_block()
-    return found
+    marks = other_parts(others, [text[1:] for text in found])
+    return [Block(text, words, linked, frame > -2, marks[other]) for text, words, linked, other, frame in found]
 
 
 def features(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -130,6 +195,13 @@ LABELLED = [
     (6, 0.0, 3, 1.0, 0, 0.0, 0, 0, 0), (5, 0.3, 2, 0.0, 3, 0.5, 0, 0, 0), (2, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0),
 ]
 
+# Labelled elements with a doubtful name: words, linked share, and whether they are something else than the article.
+LABELLED_PARTS = [
+    (0, 0.0, 1), (1, 0.0, 1), (2, 0.5, 1), (3, 0.0, 1), (5, 1.0, 1), (8, 0.9, 1), (9, 0.0, 1), (12, 0.3, 1), (14, 0.8, 1), (25, 0.9, 1),
+    (30, 0.6, 1), (45, 0.7, 1), (60, 0.5, 1), (80, 0.9, 1), (150, 0.6, 1), (400, 0.95, 1),
+    (24, 0.0, 0), (30, 0.1, 0), (40, 0.0, 0), (55, 0.2, 0), (80, 0.0, 0), (120, 0.25, 0), (200, 0.1, 0), (350, 0.3, 0), (900, 0.05, 0),
+]
+
 
 def grow(rows: list[tuple[float, ...]]):
     """A decision tree over ``rows`` (features, then a label 0 or 1): a label or ``(feature, cutoff, low, high)``.
@@ -164,6 +236,9 @@ def decide(tree, row: tuple[float, ...]) -> int:
     return tree
 
 
+PART_TREE = grow(LABELLED_PARTS)
+
+
 def main_text(page: str | None, tree) -> str:
     """The blocks of the article, one per line."""
     blocks = blocks_of(page)
