@@ -6,6 +6,9 @@ its substrings of q characters (q-grams) with that place, and their distances be
 that each such place lies whole in one of them. Bands that reach the bound are verified by an alignment
 that only looks at the diagonals around them.
 
+A text can also quote a part of a long passage. So such passages are searched as overlapping pieces too, each
+with edits of its own.
+
 The passages are broadcast in blocks of bounded size, each against all documents.
 """
 
@@ -20,10 +23,17 @@ from pyspark.sql import functions as F
 
 from .tables import read_source
 
-Q = 12
+Q = 7
+
+# Edits allowed per character of a passage, enough for another word in a sentence. The bound on shared q-grams needs
+# less than 1 / Q.
+EDIT_RATE = 0.12
+
+# Passages under this many characters are too common in ordinary texts.
+LEAST_CHARS = 12
 
-# Edits allowed per character of a passage. The bound on shared q-grams needs less than 1 / Q.
-EDIT_RATE = 0.05
+# Characters of a piece of a longer passage; each starts in the middle of the one before.
+PIECE = 80
 
 # Characters of passages in one broadcast.
 BLOCK_CHARS = 8_000_000
@@ -40,14 +50,48 @@ def letters_of(text: str | None) -> np.ndarray:
 
 
 def grams_of(codes: np.ndarray) -> np.ndarray:
-    """A hash of each of the q-grams of ``codes``: joined from hashes of 4 and 8 characters."""
+    """A hash of each of the q-grams of ``codes``: joined from hashes of two and four characters."""
     if len(codes) < Q:
         return np.empty(0, np.uint64)
     with np.errstate(over="ignore"):
         two = codes[:-1] * _BASE + codes[1:]
         four = (two[:-2] * _BASE) ^ (two[2:] >> np.uint64(7)) ^ two[2:]
-        eight = (four[:-4] * _BASE) ^ (four[4:] >> np.uint64(9)) ^ four[4:]
-        return ((eight[:-4] * _BASE) ^ (four[8:] >> np.uint64(11)) ^ four[8:]) * _BASE
+        return ((four[:-3] * _BASE) ^ (four[3:] >> np.uint64(11)) ^ four[3:]) * _BASE
+
+
+def letter_places(passage: np.ndarray) -> dict[int, int]:
+    """For each letter of ``passage`` a number with the bits of its places."""
+    places: dict[int, int] = {}
+    for k, letter in enumerate(passage.tolist()):
+        places[letter] = places.get(letter, 0) | 1 << k
+    return places
+
+
+def occurs_within(places: dict[int, int], size: int, window: np.ndarray, most: int) -> bool:
+    """Whether a passage of ``size`` letters occurs in ``window`` with at most ``most`` edits.
+
+    Myers' bit-parallel algorithm: a column of the alignment's table is two numbers, the places where the
+    cost rises and where it falls.
+    """
+    every, last = (1 << size) - 1, 1 << size - 1
+    rises, falls, cost = every, 0, size
+    left = len(window)
+    for letter in window.tolist():
+        same = places.get(letter, 0)
+        level = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | (every & ~(level | rises)), rises & level
+        if up & last:
+            cost += 1
+        elif down & last:
+            cost -= 1
+            if cost <= most:
+                return True
+        left -= 1
+        if cost - left > most:
+            return False
+        up, down, same = up << 1 & every, down << 1 & every, same | falls
+        rises, falls = down | (every & ~(same | up)), up & same
+    return False
 
 
 def edits_within(passage: np.ndarray, window: np.ndarray, most: int) -> tuple[int, int, int] | None:
@@ -76,15 +120,22 @@ def edits_within(passage: np.ndarray, window: np.ndarray, most: int) -> tuple[in
 
 
 class PassageIndex:
-    """The q-grams of a block of passages."""
+    """The q-grams of a block of passages and of their pieces."""
 
     def __init__(self, passages: list[tuple[int, str]], edit_rate: float = EDIT_RATE):
         if edit_rate >= 1 / Q:
             raise ValueError(f"the edit rate must be below 1 / {Q}")
         kept = [(item, letters_of(text.strip())) for item, text in passages]
-        kept = [(item, codes) for item, codes in kept if len(codes) >= Q]
+        kept = [(item, codes) for item, codes in kept if len(codes) >= LEAST_CHARS]
         self.items = [item for item, _ in kept]
         self.codes = [codes for _, codes in kept]
+        self.letters: dict[int, dict[int, int]] = {}
+        self.passage = list(range(len(kept)))
+        for k, (_, codes) in enumerate(kept):
+            last = len(codes) - PIECE
+            for start in [*range(0, last, PIECE // 2), last] if last > 0 else []:
+                self.codes.append(codes[start : start + PIECE])
+                self.passage.append(k)
         sizes = np.array([len(codes) for codes in self.codes], np.int64)
         self.edits = np.floor(sizes * edit_rate).astype(np.int64)
         self.needed = np.maximum(1, sizes - Q + 1 - Q * self.edits)
@@ -98,7 +149,10 @@ class PassageIndex:
         self.table[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """``(item, start, end, edits)`` of the best place of each passage that occurs in ``text``."""
+        """``(item, start, end, edits)`` of the best place of each passage that occurs in ``text``.
+
+        If only pieces of a passage occur, it is the place of the closest one.
+        """
         codes = letters_of(text)
         grams = grams_of(codes)
         at = np.flatnonzero(self.table[grams >> np.uint64(64 - _TABLE_BITS)])
@@ -117,17 +171,26 @@ class PassageIndex:
         band = np.concatenate([diagonal // width, diagonal // width - 1])
         keys, shared = np.unique(np.concatenate([owner, owner]) * (1 << 42) + band, return_counts=True)
         found: dict[int, tuple[int, int, int]] = {}
+        in_part: set[int] = set()
         for key in keys[shared >= self.needed[keys >> 42]]:
             k, band = int(key >> 42), int(key & ((1 << 42) - 1))
-            if k in found and not found[k][0]:
+            whole = self.passage[k]
+            # Keys are in order, so all whole passages come before the pieces.
+            if whole in found and (not found[whole][0] or (k != whole and whole not in in_part)):
                 continue
             most, passage = int(self.edits[k]), self.codes[k]
             start = band * (most + 1) - (1 << 20) - most
             place = max(0, start)
             window = codes[place : start + 4 * most + 2 + len(passage)]
+            if k not in self.letters:
+                self.letters[k] = letter_places(passage)
+            if not occurs_within(self.letters[k], len(passage), window, most):
+                continue
             best = edits_within(passage, window, most)
-            if best and (k not in found or best[0] < found[k][0]):
-                found[k] = (best[0], place + best[1], place + best[2])
+            if best and (whole not in found or best[0] < found[whole][0]):
+                found[whole] = (best[0], place + best[1], place + best[2])
+                if k != whole:
+                    in_part.add(whole)
         return [(self.items[k], start, end, edits) for k, (edits, start, end) in sorted(found.items())]
 
 
@@ -157,8 +220,9 @@ def found_passages(docs: DataFrame, passages: list[tuple[int, str]], edit_rate:
 def contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
     """``doc_id, item_id, start, end, edits`` for each passage of ``benchmark`` that a row of ``docs`` holds.
 
-    ``start`` and ``end`` are characters of the text; of several places in a text the closest counts.
-    Letter case and the kind of white space don't matter. Passages under ``Q`` characters match nothing,
+    ``start`` and ``end`` are characters of the text; of several places in a text the closest counts. If a text
+    holds only a part of a passage, they and ``edits`` are those of its closest piece of ``PIECE`` characters.
+    Letter case and the kind of white space don't matter. Passages under ``LEAST_CHARS`` match nothing,
     as ordinary texts hold them too, and so do null texts. Repeated rows each have their matches; other
     columns are not read.
     """

@@ -105,6 +105,31 @@ def test_edited_passages_are_found(spark):
         assert edits(text, doc[start:end].lower()) == n <= len(text) * decontamination.EDIT_RATE
 
 
+def test_replaced_words_and_parts_of_passages_are_found():
+    dice = random.Random(3)
+    prose = lambda n: " ".join("".join(dice.choices("aeioustrnl", k=dice.randint(2, 8))) for _ in range(n))
+    passages = [(k, prose(70)[: 95 if k % 2 else 380].strip()) for k in range(20)]
+    index = decontamination.PassageIndex(passages)
+    for item, text in passages:
+        words = text.split()
+        longest = max(range(len(words)), key=lambda k: len(words[k]))
+        replaced = " ".join([*words[:longest], "#" * len(words[longest]), *words[longest + 1 :]])
+        third = len(text) // 3 if len(text) > 300 else len(text) // 12
+        for quote in (replaced, text[third:], text[:-third]):
+            hits = index.search(f"{prose(30)} {quote} {prose(30)}")
+            assert [hit[0] for hit in hits] == [item]
+    assert not any(index.search(prose(400)) for _ in range(50))
+
+
+def test_quick_alignment_agrees_with_the_full_one():
+    dice = random.Random(4)
+    for _ in range(500):
+        passage, window = (decontamination.letters_of("".join(dice.choices("abc", k=dice.randint(5, n)))) for n in (20, 40))
+        most = dice.randint(0, 6)
+        quick = decontamination.occurs_within(decontamination.letter_places(passage), len(passage), window, most)
+        assert quick == (decontamination.edits_within(passage, window, most) is not None or len(passage) <= most)
+
+
 def test_contamination_of_odd_rows(spark):
     passage = "the quick brown fox jumps over the lazy dog"
     docs = spark.createDataFrame(
