@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ _DIGITS = re.compile(r"[0-9]++")
 # A run of digit groups with separators, not inside a word.
 _RUN = re.compile(r"(?<![\w.@-])[+(]?[0-9]++(?:[ ().-]{1,3}[0-9]++)*+(?![\w@])")
 
+# The groups in a part of a run, from the first to the last.
+_GROUPS = re.compile(r"[+(]?[0-9](?:.*[0-9])?", re.S)
+
 # Groups of digits in one number, at most.
 LONGEST = 7
 
@@ -195,18 +199,37 @@ def trained_model(copies: int = 3, seed: int = 5) -> NumberModel:
     return model
 
 
+def free_parts(start: int, end: int, taken: Iterable[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What the spans ``taken`` (in order) leave of the characters from ``start`` to ``end``."""
+    for a, _, b in taken:
+        if a >= end:
+            break
+        if b > start:
+            if a > start:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def other_forms(text: str, model: NumberModel, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """``(start, kind, end)`` of the numbers that the model finds outside the spans ``taken``."""
-    found = []
-    for run in _RUN.finditer(text):
-        if sum(c.isdigit() for c in run[0]) < 7 or any(a < run.end() and run.start() < b for a, _, b in taken):
+    """``(start, kind, end)`` of the numbers that the model finds outside the spans ``taken``, which are in order."""
+    found, first = [], 0
+    for whole in _RUN.finditer(text):
+        if sum(c.isdigit() for c in whole[0]) < 7:
             continue
-        places = [(m.start(), m.end()) for m in _DIGITS.finditer(text, run.start(), run.end())]
-        groups, separators = read_run(run[0])
-        for i, j, kind in model.best(groups, separators):
-            if kind:
-                start = places[i][0] - (len(separators[i]) if i == 0 else len(separators[i]) - len(separators[i].rstrip("+(")))
-                found.append((start, KINDS.index(TYPES[kind]), places[j - 1][1]))
+        while first < len(taken) and taken[first][2] <= whole.start():
+            first += 1
+        for part in free_parts(whole.start(), whole.end(), islice(taken, first, None)):
+            run = _GROUPS.search(text, *part)
+            if not run or sum(c.isdigit() for c in run[0]) < 7:
+                continue
+            places = [(m.start(), m.end()) for m in _DIGITS.finditer(text, run.start(), run.end())]
+            groups, separators = read_run(run[0])
+            for i, j, kind in model.best(groups, separators):
+                if kind:
+                    start = places[i][0] - (len(separators[i]) if i == 0 else len(separators[i]) - len(separators[i].rstrip("+(")))
+                    found.append((start, KINDS.index(TYPES[kind]), places[j - 1][1]))
     return found
 
 
