@@ -33,8 +33,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]++")
 
-# A run of digit groups with separators, not inside a word.
-_RUN = re.compile(r"(?<![\w.@-])[+(]?[0-9]++(?:[ ().-]{1,3}[0-9]++)*+(?![\w@])")
+# A run of digit groups with separators. No group is a part of a word, so a run ends before one such as "24h".
+_RUN = re.compile(r"(?<![\w.@-])[+(]?[0-9]++(?![\w@])(?:[ ().-]{1,3}[0-9]++(?![\w@]))*+")
 
 # The groups in a part of a run, from the first to the last.
 _GROUPS = re.compile(r"[+(]?[0-9](?:.*[0-9])?", re.S)
