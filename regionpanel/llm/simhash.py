@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -104,6 +104,19 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def _fingerprints(shingle_words: int) -> Column:
+    @F.pandas_udf("long")
+    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([fingerprint(text, shingle_words) for text in batch], dtype="int64")
+
+    return fingerprints("text")
+
+
+def _written(fp: Column) -> Column:
+    return F.lower(F.lpad(F.hex(fp), 16, "0"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``docs`` (``doc_id, text``).
 
@@ -112,38 +125,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     stay; rows without an id are grouped too, and get a null component if no member has an id. Other
     columns are not read.
     """
-
-    @F.pandas_udf("long")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([fingerprint(text, shingle_words) for text in batch], dtype="int64")
-
-    marked = stored(docs.select("doc_id", fingerprints("text").alias("fp")), "fingerprints")
+    marked = stored(docs.select("doc_id", _fingerprints(shingle_words).alias("fp")), "fingerprints")
     first = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     roots = components(linked_fingerprints(first.select("fp"))).withColumnRenamed("node", "fp")
     rooted = first.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_print = stored(rooted.join(lowest, "root").select("fp", "component_id"), "fingerprint_components")
-    return marked.join(of_print, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return marked.join(of_print, "fp").select("doc_id", _written(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id.
 
-    All columns stay as they are. Of rows with the same id one stays. Rows without an id all stay, as
+    All columns stay as they are. Of rows with the same id one stays that is no copy of another document. Rows without an id all stay, as
     nothing tells them apart.
     """
     groups = stored(near_duplicates(docs, shingle_words).where("doc_id is not null"), "near_duplicates")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = groups.where("doc_id != component_id").select("doc_id", F.col("fingerprint").alias("_fingerprint")).distinct()
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*columns)
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    )
+    # Rows with the same id can have different texts, so their fingerprints tell which are copies.
+    marked = docs.join(repeated, "doc_id", "left_semi").withColumn("_fingerprint", _written(_fingerprints(shingle_words)))
+    originals = marked.join(copies, ["doc_id", "_fingerprint"], "left_anti").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*columns).unionAll(originals.select(*columns))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,6 +78,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_with_a_shared_id_leave_the_other_text(spark):
+    first, other = ("the first text has words of its own " * 3).strip(), "nothing like that stands in here at all"
+    docs = spark.createDataFrame([(1, first), (5, first), (5, other), (6, other), (None, first)], "doc_id long, text string")
+    got = sorted(map(tuple, simhash.without_near_duplicates(docs).collect()), key=repr)
+    assert got == sorted([(1, first), (5, other), (None, first)], key=repr)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
