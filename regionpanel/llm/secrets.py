@@ -1,10 +1,13 @@
 """Secrets in texts: known forms of credentials, and random strings that no one would write as a name.
 
 Patterns find assignments to names such as ``password``, access keys and long hexadecimal strings. Any
-other long run of letters and digits is compared under two Markov models of characters, one of random
-strings and one of ordinary words and identifiers. It counts as a secret if the first is so much more
-likely that chance doesn't explain it. Both models are counts of character pairs in labelled samples:
-digests in common notations, and words of the collection itself.
+other run of letters and digits is compared under two Markov models of characters, one of random
+strings and one of ordinary words, identifiers, numbers and paths. It counts as a secret if the first is so
+much more likely that chance doesn't explain it, however short it is. Both models are counts of character
+pairs in labelled samples: digests in common notations, and words of the collection itself.
+
+Slashes stand in keys and in paths. So a run is read in the pieces between them, and ends at a piece that is
+clearly ordinary.
 
 Everything runs as DataFrame expressions.
 """
@@ -20,7 +23,7 @@ from .tables import read_source
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-RANDOM = r"[A-Za-z0-9+_=-]{20,}"
+RANDOM = r"[A-Za-z0-9+/_=-]{8,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 6
 
@@ -30,6 +33,9 @@ SAMPLE_ROWS = 5_000
 # Logarithm of the likelihood ratio that makes a string a secret.
 LEAST_EVIDENCE = 14.0
 
+# The same for a piece between slashes that can't belong to a secret.
+ORDINARY = -3.0
+
 # Characters from "+" to "z" have their code less this as a number.
 _FIRST, _SYMBOLS = 43, 80
 
@@ -68,22 +74,30 @@ def pair_evidence(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
     """For each pair of characters, how much likelier it is in random strings than in ordinary words (log).
 
     Digests of numbers, written in hexadecimal and in base 64, are the random strings; runs of letters in
-    sampled documents, alone and written together, are the ordinary ones.
+    sampled documents, alone, in capitals and written together as names, numbered names and paths, are the
+    ordinary ones, and so are numbers and dates.
     """
     place = F.xxhash64("doc_id")
     # The ids alone decide, so no task gathers texts.
     last = docs.where("doc_id is not null").select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
     sample = docs.where("doc_id is not null").where(place <= F.lit(last)).select("text")
     words = F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))
-    joined = lambda names: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)), F.lit(3)), lambda i: F.array_join(F.slice(names, i, 3), "")
+    joined = lambda names, between: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)), F.lit(3)), lambda i: F.array_join(F.slice(names, i, 3), between)
     )
-    # Names such as "numberOfWords" are words written together.
+    # Names such as "numberOfWords" are words written together, and "part12" has a number.
     named = sample.select(words.alias("words"), F.transform(words, F.initcap).alias("names"))
-    ordinary = named.select(F.explode(F.concat("words", _let(F.col("names"), joined))).alias("s")).where("s != ''")
+    numbered = F.transform("words", lambda word, i: F.concat(word, F.pmod(F.xxhash64(word, i), F.lit(100)).cast("string"), word))
+    capitals = joined(F.transform("words", F.upper), "_")
+    forms = F.concat("words", capitals, joined(F.col("names"), ""), joined(F.col("words"), "/"), numbered)
+    ordinary = named.select(F.explode(forms).alias("s")).where("length(s) > 1")
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).cast("string")
+    number = F.abs(F.xxhash64("id")).cast("string")
+    numbers = F.array(day, F.regexp_replace(day, "-", "/"), number, F.regexp_replace(number, "([0-9]{4})", "$1-"))
+    ordinary = ordinary.unionAll(docs.sparkSession.range(rows).select(F.explode(numbers).alias("s")))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    plain = F.regexp_replace(F.base64(F.unhex(digest)), "/", "-")
-    forms = F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, plain)
+    plain = F.base64(F.unhex(digest))
+    forms = F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, F.translate(plain, "+/", "-_"))
     random = docs.sparkSession.range(rows).select(F.explode(forms).alias("s"))
     counts = np.full((2, _SYMBOLS, _SYMBOLS), 0.5)
     for kind, strings in enumerate([ordinary, random]):
@@ -101,6 +115,32 @@ def evidence(string: Column, pairs: Column) -> Column:
     )
 
 
+def random_parts(run: Column, pairs: Column) -> Column:
+    """The parts of ``run`` (``start, end, value``) that are random strings: an array of ``start, end``."""
+    scored = F.transform(
+        F.split(run["value"], "/"),
+        lambda s: F.struct(F.length(s).alias("size"), F.when(F.length(s) > 1, evidence(s, pairs)).otherwise(0.0).alias("sum")),
+    )
+    state = lambda at, start, end, sum_, found: F.struct(
+        at.alias("at"), start.alias("start"), end.alias("end"), sum_.alias("sum"), found.alias("found")
+    )
+
+    def ended(part: Column) -> Column:
+        new = F.array(F.struct(part["start"].alias("start"), part["end"].alias("end")))
+        return F.when(part["sum"] >= LEAST_EVIDENCE, F.concat(part["found"], new)).otherwise(part["found"])
+
+    def add(part: Column, piece: Column) -> Column:
+        after = part["at"] + piece["size"] + 1
+        begun = part["end"] > part["start"]
+        start = F.when(begun, part["start"]).otherwise(part["at"])
+        end = F.when(piece["size"] > 0, after - 1).otherwise(F.when(begun, part["end"]).otherwise(start))
+        longer = state(after, start, end, part["sum"] + F.greatest(piece["sum"], F.lit(0.0)), part["found"])
+        return F.when(piece["sum"] > ORDINARY, longer).otherwise(state(after, after, after, F.lit(0.0), ended(part)))
+
+    none = F.array().cast("array<struct<start: int, end: int>>")
+    return F.aggregate(scored, state(run["start"], run["start"], run["start"], F.lit(0.0), none), add, ended)
+
+
 def _spans(found: Column, kind: int) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
@@ -127,7 +167,7 @@ def secrets(docs: DataFrame) -> DataFrame:
         _spans(F.when(may_assign, assigned).otherwise(none), 0).alias("assign"),
         _spans(matches(F.col("_text"), ACCESS), 1).alias("access"),
         _spans(matches(F.col("_text"), HEX), 2).alias("hex"),
-        _spans(F.filter(matches(F.col("_text"), RANDOM), lambda m: evidence(m["value"], pairs) >= LEAST_EVIDENCE), 3).alias("random"),
+        _spans(F.flatten(F.transform(matches(F.col("_text"), RANDOM), lambda m: random_parts(m, pairs))), 3).alias("random"),
     )
     found = found.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
     new = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
