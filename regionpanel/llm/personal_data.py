@@ -6,6 +6,8 @@ segments, where a segment is one group that means nothing or several groups that
 type. Features describe a segment as a whole: its digits, groups, separators and check digit. Dynamic
 programming over segments of bounded length picks boundaries and types together. The weights are trained
 on numbers written from labelled templates.
+
+Mail addresses are found in their plain form only, not in forms such as "anna (at) example.org".
 """
 
 from __future__ import annotations
