@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from .tables import read_source, stored
 
 # Text in a chunk, and tokens for each bucket. Both bound the memory of a worker.
-CHUNK_BYTES = 16_000_000
-BUCKET_TOKENS = 3_000_000
+CHUNK_BYTES = 8_000_000
+BUCKET_TOKENS = 2_000_000
 
 # Documents that are counted, learn the mixture weights, or are only scored.
 COUNTED, WEIGHTS, HELD_OUT = range(3)
@@ -275,8 +275,10 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                 chunk = _Chunk(batch, row, "trained", buckets)
                 context, after, alone = chunk.estimates(trained, n_words)
                 # Estimates from nothing leave their weight to the others.
-                used = weights[context] * np.stack([context > 0, np.full(len(context), trained > 0), np.ones(len(context))], axis=1)
-                mixed = (used * np.stack([after, alone, np.ones(len(context))], axis=1)).sum(axis=1) / used.sum(axis=1)
+                of_after, of_alone, of_all = weights.T[:, context]
+                of_after[context == 0] = 0
+                of_alone *= trained > 0
+                mixed = (of_after * after + of_alone * alone + of_all) / (of_after + of_alone + of_all)
                 pair_logs = np.log10(mixed / (n_words + 1))
                 word_logs = np.log10((chunk.words + 1) / (trained + n_words + 1))
                 lengths = _unpacked(batch.column("lengths")[row].as_py(), "i8")
