@@ -120,12 +120,17 @@ def _chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in held:
                 rows = batch.filter(pc.equal(batch.column("part"), part))
-                if rows.num_rows:
-                    held[part].append(rows)
-                    sizes[part] += pc.sum(pc.binary_length(rows.column("text"))).as_py() or 0
-                if sizes[part] >= CHUNK_BYTES:
-                    yield chunk(part, held[part])
-                    held[part], sizes[part] = [], 0
+                before = np.cumsum([0, *pc.fill_null(pc.binary_length(rows.column("text")), 0).to_pylist()])
+                start = 0
+                while start < rows.num_rows:
+                    # Texts up to the one that fills the chunk.
+                    end = min(int(np.searchsorted(before, before[start] + CHUNK_BYTES - sizes[part])), rows.num_rows)
+                    held[part].append(rows.slice(start, end - start))
+                    sizes[part] += before[end] - before[start]
+                    start = end
+                    if sizes[part] >= CHUNK_BYTES:
+                        yield chunk(part, held[part])
+                        held[part], sizes[part] = [], 0
         for part, rows in held.items():
             if rows:
                 yield chunk(part, rows)
