@@ -13,6 +13,10 @@ the county-years that can change:
 The changed county-years of the panel are then joined anew from the subject tables and merged into the
 stored panel as one new version, which is labelled with the batch. A batch that was merged before is left
 alone; one that stopped half way is applied again, which lands and computes the same rows.
+
+Landed rows and stored tables lie in folders by year. A batch for one year reads the landed rows of that
+year and writes its part of the tables; new versions share all other years with the ones before. License
+rows land without a year, as files can use each other's headers.
 """
 
 from __future__ import annotations
@@ -36,6 +40,11 @@ SUBJECT_SOURCES = {
 }
 
 
+# The year by which rows land, where a batch can be limited to some years.
+LANDED_YEAR = {"pop_by_age": "year", "revenue_monthly": "year", "tax_monthly": "year",
+               "personal_income": "periodyear", "unemployment_rates": "periodyear"}
+
+
 def landed_path(folder: str, name: str) -> str:
     return f"{folder}/landed/{name}"
 
@@ -48,16 +57,19 @@ def subject_path(folder: str, subject: str) -> str:
     return f"{folder}/subjects/{subject}"
 
 
-def landed_rows(spark: SparkSession, folder: str, name: str, before_batch: int | None = None) -> DataFrame:
-    """Every landed row of one raw table, or only those of batches before ``before_batch``."""
+def landed_rows(spark: SparkSession, folder: str, name: str, before_batch: int | None = None,
+                years: list | None = None) -> DataFrame:
+    """Every landed row of one raw table, or only those of batches before ``before_batch`` or of some ``years``."""
     schema = SOURCE_SCHEMAS[name]
     path = landed_path(folder, name)
     if not storage.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.IntegerType())])
+    with_batch = T.StructType(schema.fields + [T.StructField(c, T.IntegerType()) for c in ("batch", "landed_year")])
     rows = spark.read.schema(with_batch).option("basePath", path).parquet(path)
     if before_batch is not None:
         rows = rows.where(F.col("batch") < before_batch)
+    if years is not None:
+        rows = storage.of_partitions(rows, "landed_year", years)
     return rows.select(*schema.fieldNames())
 
 
@@ -87,6 +99,12 @@ def _changes(spark: SparkSession, folder: str, subject: str, batch_id: int, batc
     What was there before is taken from ``panel``, which only changes once the batch is done.
     """
     rows = {name: landed_rows(spark, folder, name) for name in SUBJECT_SOURCES[subject]}
+
+    def touched(name: str, keys: DataFrame, county: str | Column = "county") -> DataFrame:
+        """The landed rows of the county-years ``keys``."""
+        years = storage.partition_values(keys, "year")
+        return _within(landed_rows(spark, folder, name, years=years), keys, county, LANDED_YEAR[name])
+
     if subject == "population":
         if panel is None:
             return None, population.population_profile(rows["pop_by_age"])
@@ -94,7 +112,7 @@ def _changes(spark: SparkSession, folder: str, subject: str, batch_id: int, batc
         stored = storage.read_table(spark, subject_path(folder, subject))
         grid = population.county_year_grid(_written(stored.select(*KEYS).unionByName(named)))
         keys = _written(named.unionByName(grid.join(panel.select(*KEYS), KEYS, "left_anti")).distinct())
-        return keys, population.population_profile(_within(rows["pop_by_age"], keys), keys)
+        return keys, population.population_profile(touched("pop_by_age", keys), keys)
     if subject == "income":
         measures = income.chosen_measures(rows["personal_income"])
         earlier = landed_rows(spark, folder, "personal_income", before_batch=batch_id)
@@ -102,19 +120,19 @@ def _changes(spark: SparkSession, folder: str, subject: str, batch_id: int, batc
             return None, income.income_profile(rows["personal_income"], measures=measures)
         name = strip_token("areaname")
         keys = _written(_named(batch["personal_income"], name, "periodyear"))
-        return keys, income.income_profile(_within(rows["personal_income"], keys, name, "periodyear"), measures=measures)
+        return keys, income.income_profile(touched("personal_income", keys, name), measures=measures)
     if subject == "revenue":
         if panel is None:
             return None, revenue.annual_revenue(rows["revenue_monthly"], rows["tax_monthly"])
         landed = [_named(batch[name]) for name in SUBJECT_SOURCES[subject] if name in batch]
         keys = _written((landed[0].unionByName(landed[1]) if len(landed) > 1 else landed[0]).distinct())
-        return keys, revenue.annual_revenue(_within(rows["revenue_monthly"], keys), _within(rows["tax_monthly"], keys))
+        return keys, revenue.annual_revenue(touched("revenue_monthly", keys), touched("tax_monthly", keys))
     if subject == "unemployment":
         if panel is None:
             return None, unemployment.unemployment_profile(rows["unemployment_rates"])
         name = strip_token("areaname")
         keys = _written(_named(batch["unemployment_rates"], name, "periodyear"))
-        return keys, unemployment.unemployment_profile(_within(rows["unemployment_rates"], keys, name, "periodyear"))
+        return keys, unemployment.unemployment_profile(touched("unemployment_rates", keys, name))
     cells, lookup = rows["license_cells"], zip_lookup(rows["zip_pages"])
     if panel is None or "zip_pages" in batch:
         return None, shops.shop_counts(license_roster(cells), lookup)
@@ -131,10 +149,13 @@ def _changes(spark: SparkSession, folder: str, subject: str, batch_id: int, batc
 
 
 def _merge(table: str, current: DataFrame | None, keys: DataFrame | None, fresh: DataFrame, label: str) -> None:
-    """Replaces the rows of ``keys`` in a stored table by ``fresh``."""
+    """Replaces the rows of ``keys`` in a stored table by ``fresh``; other years stay as they are."""
+    years = None
     if keys is not None and current is not None:
-        fresh = current.join(broadcast_if_small(keys), KEYS, "left_anti").select(*current.columns).unionByName(fresh)
-    storage.replace_table(fresh, table, label=label)
+        years = storage.partition_values(keys, "year")
+        stored = storage.of_partitions(current, "year", years)
+        fresh = stored.join(broadcast_if_small(keys), KEYS, "left_anti").select(*current.columns).unionByName(fresh)
+    storage.replace_table(fresh, table, "year", label, years)
 
 
 def apply_batch(spark: SparkSession, folder: str, batch_id: int, batch: dict[str, DataFrame]) -> DataFrame:
@@ -150,7 +171,9 @@ def apply_batch(spark: SparkSession, folder: str, batch_id: int, batch: dict[str
     if merged is not None and int(merged) >= batch_id:
         return storage.read_table(spark, table)
     for name, rows in batch.items():
-        rows.select(*SOURCE_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
+        year = F.col(LANDED_YEAR[name]).cast("int") if name in LANDED_YEAR else F.lit(0)
+        landed = rows.select(*SOURCE_SCHEMAS[name].fieldNames(), year.alias("landed_year"))
+        landed.hint("rebalance", F.col("landed_year")).write.mode("overwrite").partitionBy("landed_year").parquet(
             f"{landed_path(folder, name)}/batch={batch_id}"
         )
     panel = storage.read_table(spark, table)

@@ -251,7 +251,16 @@ def state_panel(features: DataFrame, states: DataFrame, state_income: DataFrame,
 
 # Stored tables. The panel is stored partitioned by year: views of one year (maps, colour
 # classes) read only that year's files.
-PANEL_PARTITIONS = ["year"]
+PANEL_PARTITION = "year"
+
+# Part of the stored panel's label. A change in how the panel is computed needs a new number, so that
+# panels stored before are built anew.
+PANEL_RULES = 1
+
+
+def panel_state(spark: SparkSession, source_dir: str) -> str:
+    """What a stored panel depends on: the raw files and the rules of its computation."""
+    return f"{source_state(spark, source_dir, PANEL_SOURCES)}r{PANEL_RULES}"
 
 
 def panel_table(spark: SparkSession, source_dir: str) -> str:
@@ -270,10 +279,10 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     switched to its new version by one new pointer file.
     """
     panel_path = panel_table(spark, source_dir)
-    state = source_state(spark, source_dir, PANEL_SOURCES)
+    state = panel_state(spark, source_dir)
     panel = county_panel(panel_inputs(spark, source_dir))
-    panel_version = storage.write_version(panel, panel_path, PANEL_PARTITIONS, state)
-    written = spark.read.parquet(panel_version).select(*panel.columns)
+    panel_version = storage.write_version(panel, panel_path, PANEL_PARTITION, state)
+    written = storage.read_version(spark, panel_path, panel_version)
     model_path = model_set_table(spark, source_dir)
     model_version = storage.write_version(model_set(market_features(written)), model_path)
     storage.commit_version(spark, panel_path, panel_version)
@@ -285,22 +294,20 @@ def refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def county_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the panel, stores it as the new version of the panel table and returns it."""
-    state = source_state(spark, source_dir, PANEL_SOURCES)
+    state = panel_state(spark, source_dir)
     panel = county_panel(panel_inputs(spark, source_dir))
-    storage.replace_table(panel, panel_table(spark, source_dir), PANEL_PARTITIONS, state)
+    storage.replace_table(panel, panel_table(spark, source_dir), PANEL_PARTITION, state)
     return stored_panel(spark, source_dir)
 
 
 def stored_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current stored panel, partitioned by year, so a year filter reads only that year."""
-    rows = storage.read_table(spark, panel_table(spark, source_dir))
-    return rows.select(*KEYS, *[c for c in rows.columns if c not in KEYS])
+    return storage.read_table(spark, panel_table(spark, source_dir))
 
 
 def current_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored panel, built anew first if a file of the raw tables has changed since."""
-    state = source_state(spark, source_dir, PANEL_SOURCES)
-    if storage.current_label(spark, panel_table(spark, source_dir)) != state:
+    if storage.current_label(spark, panel_table(spark, source_dir)) != panel_state(spark, source_dir):
         return county_panel_job(spark, source_dir)
     return stored_panel(spark, source_dir)
 

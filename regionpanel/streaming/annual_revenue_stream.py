@@ -6,8 +6,9 @@ sales sums and row count, and the tax sums and row count. Those totals are all t
 simply updates its county-month. Each micro-batch emits the updated county-months, which replace
 their previous values in a stored table; the values are totals, not increments, so a replayed batch
 writes the same rows again. The aggregation state lives in the stream checkpoint, so a restart
-resumes without counting anything twice. After each batch the yearly result table is rebuilt from
-the stored totals and replaced, so it is always current.
+resumes without counting anything twice. After each batch the yearly results of its years are rebuilt from
+the stored totals, so the result table is always current. Both tables are stored by year, and other years
+are neither read nor written.
 """
 
 from __future__ import annotations
@@ -30,10 +31,6 @@ TOTALS = SALES_AMOUNTS + ["sales_rows"] + TAX_AMOUNTS + ["tax_rows"]
 RESULT_SCHEMA = (
     "county string, year int, med_sales bigint, rec_sales bigint, med_tax_rev bigint, rec_tax_rev bigint"
 )
-TOTALS_SCHEMA = (
-    "county string, month_start date, med_sales bigint, rec_sales bigint, sales_rows bigint, "
-    "med_tax_rev bigint, rec_tax_rev bigint, tax_rows bigint"
-)
 
 
 def month_totals_stream(sales: DataFrame, tax: DataFrame) -> DataFrame:
@@ -63,16 +60,19 @@ def maintain_annual_revenue(spark: SparkSession, sales: DataFrame, tax: DataFram
 
     def merge(updated: DataFrame, batch_id: int) -> None:
         # The batch is used twice; without this the stateful aggregation could run again.
-        updated = updated.persist()
-        current = storage.read_table(spark, table, TOTALS_SCHEMA)
-        rows = updated if current is None else current.join(
-            updated.select(*MONTH_KEYS), MONTH_KEYS, "left_anti").unionByName(updated)
-        storage.replace_table(rows, table)
+        updated = updated.withColumn("year", F.year("month_start")).persist()
+        years = storage.partition_values(updated, "year")
+        if years:
+            current = storage.read_table(spark, table)
+            rows = updated if current is None else storage.of_partitions(current, "year", years).join(
+                updated.select(*MONTH_KEYS), MONTH_KEYS, "left_anti").unionByName(updated)
+            storage.replace_table(rows, table, "year", touched=years)
+            totals = storage.of_partitions(storage.read_table(spark, table), "year", years)
+            storage.replace_table(annual_from_stored_totals(totals), result_table, "year", touched=years)
         updated.unpersist()
-        storage.replace_table(annual_from_stored_totals(storage.read_table(spark, table, TOTALS_SCHEMA)), result_table)
 
     run_to_completion(month_totals_stream(sales, tax), merge, f"{folder}/checkpoint", output_mode="update")
-    result = storage.read_table(spark, result_table, RESULT_SCHEMA)
+    result = storage.read_table(spark, result_table)
     return result if result is not None else spark.createDataFrame([], RESULT_SCHEMA)
 
 

@@ -10,9 +10,10 @@ so each micro-batch:
    from all landed rows of those files (semi joins on the header's file; only their years are read);
 3. replaces those files' per-(file, county, year) counts in a stored contributions table.
 
-After each batch the result table (the contributions summed per county and year) is replaced
-too, so it always equals ``shop_counts`` over the rows landed so far. Work per batch grows with the
-years of the files it touches, not with the whole table.
+After each batch the results of the same years (the contributions summed per county and year) are
+replaced too, so the result table always equals ``shop_counts`` over the rows landed so far. Both tables are
+stored by year, and the year of a file is in its name, so work per batch grows with the years of the files
+it touches, not with the whole table.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from .. import storage
 from ..operators.relational import broadcast_if_small, distinct_values
 from ..plans.shops import shop_counts
 from ..sources.catalog import SOURCE_SCHEMAS, load
-from ..sources.licenses import header_group, license_roster, year_of
+from ..sources.licenses import file_stem, header_group, license_roster, year_of
 from ..sources.zip_pages import zip_lookup
 from .common import file_stream, run_to_completion
 
-CONTRIB_SCHEMA = "file_path string, county string, year int, med bigint, rec bigint"
 RESULT_SCHEMA = "county string, year int, med bigint, rec bigint"
 
 
@@ -64,16 +64,17 @@ def maintain_shop_counts(spark: SparkSession, cells: DataFrame, lookup: DataFram
                   .dropDuplicates(["file_path", "row_no"]))
         # Counted per file, so each file's contribution can be replaced on its own.
         fresh = shop_counts(license_roster(landed), lookup, keys=("file_path", "county", "year"))
-        current = storage.read_table(spark, contrib_table, CONTRIB_SCHEMA)
-        kept = None if current is None else (
-            current.select("*", *header_group()).join(groups, ["folder", "header_stem"], "left_anti").select(*current.columns)
-        )
-        rows = fresh if kept is None else kept.unionByName(fresh)
-        storage.replace_table(rows, contrib_table)
-        storage.replace_table(county_totals(storage.read_table(spark, contrib_table, CONTRIB_SCHEMA)), result_table)
+        file_years = storage.partition_values(landed.select(year_of(file_stem("file_path")).alias("year")), "year")
+        current = storage.read_table(spark, contrib_table)
+        if current is not None:
+            kept = storage.of_partitions(current, "year", file_years).select("*", *header_group())
+            fresh = kept.join(groups, ["folder", "header_stem"], "left_anti").select(*current.columns).unionByName(fresh)
+        storage.replace_table(fresh, contrib_table, "year", touched=file_years)
+        counted = storage.of_partitions(storage.read_table(spark, contrib_table), "year", file_years)
+        storage.replace_table(county_totals(counted), result_table, "year", touched=file_years)
 
     run_to_completion(cells, handle, f"{folder}/checkpoint")
-    result = storage.read_table(spark, result_table, RESULT_SCHEMA)
+    result = storage.read_table(spark, result_table)
     return result if result is not None else spark.createDataFrame([], RESULT_SCHEMA)
 
 

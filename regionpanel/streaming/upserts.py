@@ -1,5 +1,7 @@
 """Latest release per county-month, merged into a stored table as rows stream in.
 
+The table is stored by year, so a batch reads and writes only the years that it holds rows of.
+
 Monthly sales and tax rows can be restated months later with new amounts. Each micro-batch is
 merged into the stored table by keeping, per (county, year, month), the row with the greatest
 ``published_at``. The merge is a maximum, so the result does not depend on the order or batching
@@ -31,11 +33,15 @@ def upsert_stream(spark: SparkSession, stream: DataFrame, name: str, table: str,
     schema = SOURCE_SCHEMAS[name]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = storage.read_table(spark, table, schema)
-        storage.replace_table(merge_latest(current, batch), table)
+        years = storage.partition_values(batch, "year")
+        if not years:
+            return
+        current = storage.read_table(spark, table)
+        stored = None if current is None else storage.of_partitions(current, "year", years)
+        storage.replace_table(merge_latest(stored, batch), table, "year", touched=years)
 
     run_to_completion(stream, merge, checkpoint)
-    stored = storage.read_table(spark, table, schema)
+    stored = storage.read_table(spark, table)
     return stored if stored is not None else spark.createDataFrame([], schema)
 
 
