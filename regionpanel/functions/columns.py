@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +37,32 @@ def strip_token(c: str | Column, token: str = "County") -> Column:
     return trim_space(F.replace(col(c), F.lit(token), F.lit("")))
 
 
+@cache
+def _unaccented() -> tuple[str, str]:
+    """Letters that are one letter with accents, and those letters without them."""
+    plain = {}
+    for code in range(0x80, sys.maxunicode + 1):
+        letter = chr(code)
+        base = [c for c in unicodedata.normalize("NFD", letter) if not unicodedata.combining(c)]
+        if len(base) == 1 and base[0] != letter:
+            plain[letter] = base[0]
+    return "".join(plain), "".join(plain.values())
+
+
+def without_accents(c: str | Column) -> Column:
+    """Removes accents, whether they are part of a letter or follow it as marks."""
+    return F.regexp_replace(F.translate(col(c), *_unaccented()), r"\p{M}+", "")
+
+
+def name_key(c: str | Column, token: str = "County") -> Column:
+    """A key that is equal for spellings of one name.
+
+    Case, accents, ``token``, white space at both ends and the kind and number of inner spaces don't matter.
+    """
+    folded = F.lower(F.upper(without_accents(F.regexp_replace(col(c), f"(?i){token}", ""))))
+    return trim_space(F.regexp_replace(folded, r"[\s\p{Z}]+", " "))
+
+
 def month_start(year: str | Column, month: str | Column) -> Column:
     """First day of (year, month) as a date; a month outside 1-12 fails the job."""
     y, m = col(year), col(month)
