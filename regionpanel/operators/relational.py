@@ -112,12 +112,15 @@ def first_and_last(df: DataFrame, order: list[Column], reverse: list[Column], n:
     return head.select(*cols).unionByName(rest.select(*cols))
 
 
-def page_of(df: DataFrame, order: list[Column], page: int, page_size: int) -> DataFrame:
-    """Rows at places (page-1)*page_size+1 .. page*page_size of ``order``, with ``position``."""
+def page_of(df: DataFrame, order: list[Column], page: int, page_size: int, before: int = 0) -> DataFrame:
+    """Rows at places (page-1)*page_size+1 .. page*page_size of ``order``, with ``position``.
+
+    ``before`` rows that come first in the order may be missing in ``df``.
+    """
     if page < 1:
         raise ValueError("page is 1-based")
     skip = (page - 1) * page_size
-    rows = df.orderBy(*order).offset(skip).limit(page_size)
+    rows = df.orderBy(*order).offset(skip - before).limit(page_size)
     rows = rows.withColumn(
         "position", (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("long")
     )

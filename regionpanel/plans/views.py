@@ -3,6 +3,9 @@
 Both order the whole panel with a total order (the sort column, then every column ascending) and
 use distributed top-k scans: each partition keeps only the rows that can reach the requested
 places, so the panel is never gathered into one task.
+
+The table is served from a stored copy of the panel, sorted and cut into ranges (see ``browse_index``), so
+a page far down reads one range and a search reads only rows that can match.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions.columns import as_text
 from ..operators.relational import first_and_last, page_of
-from .panel import current_panel
+from . import browse_index
+from .panel import current_panel, panel_table
 
 PREVIEW_ROWS = 50
 PAGE_SIZE = 10
@@ -42,13 +46,17 @@ def row_matches(df: DataFrame, term: str) -> "F.Column":
 def browse(panel: DataFrame, term: str = "", sort: str = "county", ascending: bool = True,
            page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page of the panel rows matching ``term``, sorted by ``sort``, with 1-based positions."""
+    rows = panel.where(row_matches(panel, term)) if term else panel
+    return page_of(rows, table_order(panel, sort, ascending), page, page_size)
+
+
+def table_order(panel: DataFrame, sort: str, ascending: bool) -> "list[F.Column]":
+    """The order of the table's rows: by ``sort``, and then by every other column ascending."""
     if sort not in panel.columns:
         raise ValueError(f"unknown sort column {sort}")
-    rows = panel.where(row_matches(panel, term)) if term else panel
     first = F.col(f"`{sort}`")
     first = first.asc_nulls_first() if ascending else first.desc_nulls_last()
-    order = [first] + [F.col(f"`{c}`").asc_nulls_first() for c in panel.columns if c != sort]
-    return page_of(rows, order, page, page_size)
+    return [first] + [F.col(f"`{c}`").asc_nulls_first() for c in panel.columns if c != sort]
 
 
 def preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +65,20 @@ def preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def browse_job(spark: SparkSession, source_dir: str, term: str = "", sort: str = "county",
                ascending: bool = True, page: int = 1) -> DataFrame:
-    return browse(current_panel(spark, source_dir), term, sort, ascending, page)
+    panel = current_panel(spark, source_dir)
+    state = storage.current_version(spark, panel_table(spark, source_dir)).replace("-", "")
+    folder = storage.job_folder(spark, "browse", source_dir)
+    order = table_order(panel, sort, ascending)
+    if len(term) < browse_index.PIECE:
+        if term:
+            return browse(panel, term, sort, ascending, page)
+        layout = browse_index.sorted_ranges(panel, order, f"{folder}/{sort}_{'up' if ascending else 'down'}", state)
+        return browse_index.page_of_ranges(layout, order, page, PAGE_SIZE)
+    layout = browse_index.sorted_ranges(panel, table_order(panel, "county", True), f"{folder}/county_up", state)
+    texts = [F.lower(as_text(f"`{c}`")) for c in panel.columns]
+    index = browse_index.piece_index(layout, texts, f"{folder}/pieces", state)
+    candidates = browse_index.candidate_rows(layout, index, term.lower()).select(*panel.columns)
+    return browse(candidates, term, sort, ascending, page)
 
 
 def _preview_sql() -> str:
