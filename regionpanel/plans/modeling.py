@@ -8,13 +8,16 @@ every pass of a fit reads it back instead of recomputing the panel.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark import inheritable_thread_target
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,6 +181,55 @@ def forest_cv_score(split_df: DataFrame, folds: int = FOLDS, trees: int = TREES)
     return r_squared(out_of_fold).select(F.lit(folds).alias("folds"), "rows", "r2")
 
 
+# Distance of the labels of neighbouring samples, in ranges of the label.
+SAMPLE_GAP = 4.0
+
+
+def _times_drawn(key: list, rows_per_draw: int = 8) -> "F.Column":
+    """How often a sample with replacement, as large as the table, holds a row: a Poisson number from a hash of ``key``."""
+    share = F.pmod(F.xxhash64(*key), F.lit(1 << 40)) / float(1 << 40)
+    ends = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(rows_per_draw)])
+    return reduce(lambda n, end: n + (share >= float(end)).cast("int"), ends, F.lit(0))
+
+
+def forest_oob_score(split_df: DataFrame, trees: int = TREES) -> DataFrame:
+    """Each training row with the mean estimate of the trees that never saw it, and the R squared of these estimates.
+
+    How often a tree's sample holds a row comes from a hash of both, so the trees that lack it are known. All
+    trees are fitted at once, as one tree with the sample's number as a further feature: the labels of each
+    sample are moved so far from those of the others that the first splits part the samples, and below them
+    each sample grows a tree of its own. ``predicted`` is null for a row that every sample holds.
+    """
+    order = Window.partitionBy(*KEYS).orderBy(*FEATURES, LABEL)
+    train = frozen(_train(split_df).withColumn("copy", F.row_number().over(order)))
+    low, high = train.agg(F.min(LABEL).cast("double"), F.max(LABEL).cast("double")).first()
+    empty = "county string, year int, actual double, unseen_trees int, predicted double, r2 double"
+    if low is None:
+        return split_df.sparkSession.createDataFrame([], empty)
+    spread = (high - low) or 1.0
+    drawn = train.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
+        "weight", _times_drawn([*KEYS, "copy", "sample"]).cast("double")
+    )
+    vectors = VectorAssembler(inputCols=["sample", *FEATURES], outputCol="features").transform(drawn)
+    moved = vectors.withColumn("label", (F.col(LABEL) - low) / spread + F.col("sample") * SAMPLE_GAP)
+    model = DecisionTreeRegressor(
+        maxDepth=MAX_DEPTH, maxBins=max(MAX_BINS, trees + 1), minInstancesPerNode=1, weightCol="weight", seed=SEED,
+        predictionCol="moved", cacheNodeIds=True, checkpointInterval=10,
+    ).fit(moved.where("weight > 0"))
+    estimate = (F.col("moved") - F.col("sample") * SAMPLE_GAP) * spread + low
+    unseen = model.transform(moved.where("weight = 0")).groupBy(*KEYS, "copy").agg(
+        F.count("*").cast("int").alias("unseen_trees"), F.avg(F.greatest(F.lit(low), F.least(F.lit(high), estimate))).alias("predicted")
+    )
+    scored = frozen(train.join(unseen, [*KEYS, "copy"], "left").select(
+        *KEYS, F.col(LABEL).cast("double").alias("actual"), F.coalesce("unseen_trees", F.lit(0)).alias("unseen_trees"), "predicted"
+    ))
+    known = scored.where("predicted is not null")
+    errors = F.sum(F.pow(F.col("actual") - F.col("predicted"), 2))
+    around = F.var_pop("actual") * F.count("*")
+    r2 = known.agg(F.when(around > 0, 1 - errors / around)).first()[0]
+    return scored.withColumn("r2", F.lit(r2).cast("double"))
+
+
 def feature_importances(split_df: DataFrame, trees: int = TREES) -> DataFrame:
     """One importance per feature from the forest fitted on training rows, largest first."""
     model = fit_forest(_train(split_df), trees)
@@ -272,10 +324,44 @@ def revenue_projection(split_df: DataFrame, features: DataFrame, year: int = TES
     )
 
 
+def linear_backtest(models: DataFrame) -> DataFrame:
+    """``year, train_rows, test_rows, linear_rmse`` for each year that has earlier ones, trained on these alone.
+
+    Least squares only needs sums of products of the columns. One pass adds them up by year; the sums of all
+    earlier years then give the fit for a year, and a second pass applies each fit to its year. Columns are
+    scaled to 0-1 first, which leaves the estimates as they are and keeps the sums exact enough.
+    """
+    columns = [*FEATURES, LABEL]
+    bounds = models.agg(*[f(c).cast("double") for c in columns for f in (F.min, F.max)]).first()
+    scaled = []
+    for k, c in enumerate(columns):
+        low, high = bounds[2 * k] or 0.0, bounds[2 * k + 1] or 0.0
+        scaled.append((F.col(c).cast("double") - low) / ((high - low) or 1.0))
+    terms = [F.lit(1.0), *scaled]
+    products = list(combinations_with_replacement(range(len(terms)), 2))
+    sums = models.groupBy("year").agg(*[F.sum(terms[i] * terms[j]).alias(f"p{i}_{j}") for i, j in products]).orderBy("year").collect()
+    total, fits = np.zeros((len(terms), len(terms))), []
+    for row in sums:
+        if fits or total[0, 0]:
+            fit, *_ = np.linalg.lstsq(total[:-1, :-1], total[:-1, -1], rcond=1e-14)
+            fits.append((row["year"], round(total[0, 0]), fit.tolist()))
+        for (i, j), value in zip(products, row[1:]):
+            total[i, j] += value
+            total[j, i] = total[i, j]
+    fitted = models.sparkSession.createDataFrame(fits, "year int, train_rows long, fit array<double>")
+    estimate = reduce(lambda a, b: a + b, [F.col("fit")[k] * term for k, term in enumerate(terms[:-1])])
+    spread = ((bounds[-1] or 0.0) - (bounds[-2] or 0.0)) or 1.0
+    # One row for each year.
+    return models.join(F.broadcast(fitted), "year").groupBy("year", "train_rows").agg(
+        F.count("*").alias("test_rows"), (F.sqrt(F.avg(F.pow(terms[-1] - estimate, 2))) * spread).alias("linear_rmse")
+    )
+
+
 def revenue_backtest(models: DataFrame, trees: int = TREES) -> DataFrame:
     """Held-out errors of both models for each year that has earlier ones, trained on these alone.
 
-    ``models`` has few years however many counties it has; each is one fit of either model.
+    ``models`` has few years however many counties it has. The linear fits share one pass over it (see
+    ``linear_backtest``), and each year is one fit of the forest.
     """
     models = frozen(models)
     spark = models.sparkSession
@@ -285,13 +371,14 @@ def revenue_backtest(models: DataFrame, trees: int = TREES) -> DataFrame:
         split_df = holdout_split(models, year, past_only=True)
         train = _train(split_df)
         test = split_df.where(F.col("split") == "test")
-        linear = holdout_rmse(predictions(fit_linear(train), test)).first()
-        forest = holdout_rmse(predictions(fit_forest(train, trees), test)).first()
-        return year, train.count(), linear["test_rows"], linear["rmse"], forest["rmse"]
+        return year, holdout_rmse(predictions(fit_forest(train, trees), test)).first()["rmse"]
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         rows = list(pool.map(inheritable_thread_target(spark)(tested), years[1:]))
-    return spark.createDataFrame(rows, "year int, train_rows long, test_rows long, linear_rmse double, forest_rmse double")
+    forests = spark.createDataFrame(rows, "year int, forest_rmse double")
+    return linear_backtest(models).join(F.broadcast(forests), "year").select(
+        "year", "train_rows", "test_rows", "linear_rmse", "forest_rmse"
+    )
 
 
 def estimate_map(split_df: DataFrame, features: DataFrame, shapes: DataFrame, year: int = TEST_YEAR,
@@ -341,6 +428,10 @@ def forest_cv_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return forest_cv_score(split_job_input(spark, source_dir))
 
 
+def forest_oob_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forest_oob_score(split_job_input(spark, source_dir))
+
+
 def feature_importances_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_importances(split_job_input(spark, source_dir))
 
