@@ -14,7 +14,7 @@ The passages are broadcast in blocks of bounded size, each against all documents
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,9 +36,11 @@ LEAST_CHARS = 12
 PIECE = 80
 
 # Characters of passages in one broadcast.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
+
+# Candidates that are aligned at once.
+ALIGNED = 4_096
 
-_TABLE_BITS = 21
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,39 +61,50 @@ def grams_of(codes: np.ndarray) -> np.ndarray:
         return ((four[:-3] * _BASE) ^ (four[3:] >> np.uint64(11)) ^ four[3:]) * _BASE
 
 
-def letter_places(passage: np.ndarray) -> dict[int, int]:
-    """For each letter of ``passage`` a number with the bits of its places."""
-    places: dict[int, int] = {}
-    for k, letter in enumerate(passage.tolist()):
-        places[letter] = places.get(letter, 0) | 1 << k
-    return places
-
-
-def occurs_within(places: dict[int, int], size: int, window: np.ndarray, most: int) -> bool:
-    """Whether a passage of ``size`` letters occurs in ``window`` with at most ``most`` edits.
+def occur_within(passages: list[np.ndarray], windows: list[np.ndarray], most: np.ndarray) -> np.ndarray:
+    """Whether each passage can occur in its window with at most ``most`` edits.
 
-    Myers' bit-parallel algorithm: a column of the alignment's table is two numbers, the places where the
-    cost rises and where it falls.
+    Myers' bit-parallel algorithm for many passages at once: a column of an alignment's table is two rows of
+    bits, the places where the cost rises and where it falls. Letters are compared by their last eight bits, so
+    a yes may be wrong, but a no is right.
     """
-    every, last = (1 << size) - 1, 1 << size - 1
-    rises, falls, cost = every, 0, size
-    left = len(window)
-    for letter in window.tolist():
-        same = places.get(letter, 0)
-        level = (((same & rises) + rises) ^ rises) | same
-        up, down = falls | (every & ~(level | rises)), rises & level
-        if up & last:
-            cost += 1
-        elif down & last:
-            cost -= 1
-            if cost <= most:
-                return True
-        left -= 1
-        if cost - left > most:
-            return False
-        up, down, same = up << 1 & every, down << 1 & every, same | falls
-        rises, falls = down | (every & ~(same | up)), up & same
-    return False
+    result = np.zeros(len(passages), bool)
+    words = np.array([-(-len(p) // 64) for p in passages])
+    for n in np.unique(words):
+        chosen = np.flatnonzero(words == n)
+        sizes = np.array([len(passages[k]) for k in chosen])
+        # Places after the end of a window match nothing, and what follows a passage in its words has no effect on it.
+        letters = np.zeros((len(chosen), n * 64), np.uint8)
+        texts = np.zeros((max(len(windows[k]) for k in chosen), len(chosen)), np.uint8)
+        inside = np.zeros(texts.shape, bool)
+        for row, k in enumerate(chosen):
+            letters[row, : sizes[row]] = passages[k]
+            texts[: len(windows[k]), row] = windows[k]
+            inside[: len(windows[k]), row] = True
+        rises = [np.full(len(chosen), ~np.uint64(0)) for _ in range(n)]
+        falls = [np.zeros(len(chosen), np.uint64) for _ in range(n)]
+        end_word, end_bit = (sizes - 1) // 64, ((sizes - 1) % 64).astype(np.uint64)
+        cost = least = sizes
+        one, top = np.uint64(1), np.uint64(63)
+        for text, known in zip(texts, inside):
+            equal = np.packbits((letters == text[:, None]) & known[:, None], axis=1, bitorder="little").view("<u8")
+            carry = up_in = down_in = np.uint64(0)
+            for w in range(n):
+                same, rise, fall = equal[:, w], rises[w], falls[w]
+                summed = (same & rise) + rise
+                total = summed + carry
+                carry = ((summed < rise) | (total < summed)).astype(np.uint64)
+                level = (total ^ rise) | same
+                up, down = fall | ~(level | rise), rise & level
+                ends = end_word == w
+                cost = cost + ends * ((up >> end_bit & one).astype(int) - (down >> end_bit & one).astype(int))
+                up, up_in = up << one | up_in, up >> top
+                down, down_in = down << one | down_in, down >> top
+                same = same | fall
+                rises[w], falls[w] = down | ~(same | up), up & same
+            least = np.minimum(least, cost)
+        result[chosen] = least <= most[chosen]
+    return result
 
 
 def edits_within(passage: np.ndarray, window: np.ndarray, most: int) -> tuple[int, int, int] | None:
@@ -129,7 +142,6 @@ class PassageIndex:
         kept = [(item, codes) for item, codes in kept if len(codes) >= LEAST_CHARS]
         self.items = [item for item, _ in kept]
         self.codes = [codes for _, codes in kept]
-        self.letters: dict[int, dict[int, int]] = {}
         self.passage = list(range(len(kept)))
         for k, (_, codes) in enumerate(kept):
             last = len(codes) - PIECE
@@ -137,32 +149,32 @@ class PassageIndex:
                 self.codes.append(codes[start : start + PIECE])
                 self.passage.append(k)
         sizes = np.array([len(codes) for codes in self.codes], np.int64)
-        self.edits = np.floor(sizes * edit_rate).astype(np.int64)
-        self.needed = np.maximum(1, sizes - Q + 1 - Q * self.edits)
+        # At least one q-gram has to be left of a short passage.
+        self.edits = np.minimum(np.floor(sizes * edit_rate), (sizes - Q) // Q).astype(np.int64)
+        self.needed = sizes - Q + 1 - Q * self.edits
         grams = [grams_of(codes) for codes in self.codes]
         owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         places = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
         every = np.concatenate(grams or [np.empty(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         self.grams, self.owners, self.places = every[order], owners[order], places[order]
-        self.table = np.zeros(1 << _TABLE_BITS, bool)
-        self.table[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
-
-    def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """``(item, start, end, edits)`` of the best place of each passage that occurs in ``text``.
-
-        If only pieces of a passage occur, it is the place of the closest one.
-        """
-        codes = letters_of(text)
+        # A place in the table for each q-gram, and at least seven free ones.
+        bits = max(16, len(self.grams).bit_length() + 3)
+        self.shift = np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, bool)
+        self.table[self.grams >> self.shift] = True
+
+    def _candidates(self, codes: np.ndarray) -> np.ndarray:
+        """Passages and bands of diagonals, as one number each, that share enough q-grams with a text."""
         grams = grams_of(codes)
-        at = np.flatnonzero(self.table[grams >> np.uint64(64 - _TABLE_BITS)])
+        at = np.flatnonzero(self.table[grams >> self.shift])
         if not len(at):
-            return []
+            return np.empty(0, np.int64)
         low = np.searchsorted(self.grams, grams[at], "left")
         counts = np.searchsorted(self.grams, grams[at], "right") - low
         at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
         if not len(at):
-            return []
+            return np.empty(0, np.int64)
         entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         owner = self.owners[entry]
         width = self.edits[owner] + 1
@@ -170,25 +182,61 @@ class PassageIndex:
         # A diagonal lies in two bands of twice the width that edits can shift it by.
         band = np.concatenate([diagonal // width, diagonal // width - 1])
         keys, shared = np.unique(np.concatenate([owner, owner]) * (1 << 42) + band, return_counts=True)
+        return keys[shared >= self.needed[keys >> 42]]
+
+    def _place(self, key: int) -> tuple[int, int, int]:
+        """A candidate's passage, and the start and end of its window."""
+        k, band = int(key >> 42), int(key & ((1 << 42) - 1))
+        most = int(self.edits[k])
+        start = band * (most + 1) - (1 << 20) - most
+        return k, max(0, start), start + 4 * most + 2 + len(self.codes[k])
+
+    def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """``(item, start, end, edits)`` of the best place of each passage that occurs in ``text``.
+
+        If only pieces of a passage occur, it is the place of the closest one.
+        """
+        return next(self.search_all([text]))
+
+    def search_all(self, texts: Iterable[str | None]) -> Iterator[list[tuple[int, int, int, int]]]:
+        """What ``search`` finds in each text; the candidates of many texts are aligned at once."""
+        held: list[tuple[np.ndarray | None, np.ndarray]] = []
+        waiting = 0
+        for text in texts:
+            codes = letters_of(text)
+            keys = self._candidates(codes)
+            held.append((codes if len(keys) else None, keys))
+            waiting += len(keys)
+            if waiting >= ALIGNED:
+                yield from self._aligned(held)
+                held, waiting = [], 0
+        yield from self._aligned(held)
+
+    def _aligned(self, held: list[tuple[np.ndarray | None, np.ndarray]]) -> Iterator[list[tuple[int, int, int, int]]]:
+        asked = [(codes, *self._place(key)) for codes, keys in held for key in keys]
+        close = np.empty(0, bool)
+        for start in range(0, len(asked), ALIGNED):
+            part = asked[start : start + ALIGNED]
+            windows = [codes[low:high].astype(np.uint8) for codes, _, low, high in part]
+            passages = [self.codes[k].astype(np.uint8) for _, k, _, _ in part]
+            close = np.concatenate([close, occur_within(passages, windows, self.edits[[k for _, k, _, _ in part]])])
+        first = 0
+        for codes, keys in held:
+            places = [asked[first + n][1:] for n in np.flatnonzero(close[first : first + len(keys)])]
+            first += len(keys)
+            yield self._best(codes, places)
+
+    def _best(self, codes: np.ndarray, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
         found: dict[int, tuple[int, int, int]] = {}
         in_part: set[int] = set()
-        for key in keys[shared >= self.needed[keys >> 42]]:
-            k, band = int(key >> 42), int(key & ((1 << 42) - 1))
+        for k, low, high in places:
             whole = self.passage[k]
-            # Keys are in order, so all whole passages come before the pieces.
+            # Places are in the order of passages, so all whole ones come before the pieces.
             if whole in found and (not found[whole][0] or (k != whole and whole not in in_part)):
                 continue
-            most, passage = int(self.edits[k]), self.codes[k]
-            start = band * (most + 1) - (1 << 20) - most
-            place = max(0, start)
-            window = codes[place : start + 4 * most + 2 + len(passage)]
-            if k not in self.letters:
-                self.letters[k] = letter_places(passage)
-            if not occurs_within(self.letters[k], len(passage), window, most):
-                continue
-            best = edits_within(passage, window, most)
+            best = edits_within(self.codes[k], codes[low:high], int(self.edits[k]))
             if best and (whole not in found or best[0] < found[whole][0]):
-                found[whole] = (best[0], place + best[1], place + best[2])
+                found[whole] = (best[0], low + best[1], low + best[2])
                 if k != whole:
                     in_part.add(whole)
         return [(self.items[k], start, end, edits) for k, (edits, start, end) in sorted(found.items())]
@@ -212,7 +260,7 @@ def found_passages(docs: DataFrame, passages: list[tuple[int, str]], edit_rate:
         index = PassageIndex(shared.value, edit_rate)
         names = ("item_id", "start", "end", "edits")
         for batch in batches:
-            yield pd.Series([[dict(zip(names, hit)) for hit in index.search(text)] for text in batch], dtype=object)
+            yield pd.Series([[dict(zip(names, hit)) for hit in hits] for hits in index.search_all(batch)], dtype=object)
 
     return search.asNondeterministic()("text")
 

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -130,11 +131,33 @@ def test_replaced_words_and_parts_of_passages_are_found():
 
 def test_quick_alignment_agrees_with_the_full_one():
     dice = random.Random(4)
-    for _ in range(500):
-        passage, window = (decontamination.letters_of("".join(dice.choices("abc", k=dice.randint(5, n)))) for n in (20, 40))
-        most = dice.randint(0, 6)
-        quick = decontamination.occurs_within(decontamination.letter_places(passage), len(passage), window, most)
-        assert quick == (decontamination.edits_within(passage, window, most) is not None or len(passage) <= most)
+    cases = []
+    for _ in range(700):
+        n = dice.choice([20, 20, 70, 200])
+        passage = "".join(dice.choices("abc", k=dice.randint(5, n)))
+        window = list("".join(dice.choices("abc", k=dice.randint(0, 20))) + passage + "".join(dice.choices("abc", k=dice.randint(0, 20))))
+        for _ in range(dice.randint(0, n // 4)):
+            window[dice.randrange(len(window))] = dice.choice(["", "a", "b", "cc"])
+        cases.append((*map(decontamination.letters_of, (passage, "".join(window))), dice.randint(0, n // 5)))
+    passages, windows, most = zip(*cases)
+    quick = decontamination.occur_within(passages, windows, np.array(most))
+    full = [decontamination.edits_within(p, w, m) is not None or len(p) <= m for p, w, m in cases]
+    assert quick.tolist() == full and 100 < sum(full) < 600
+
+
+def test_every_allowed_edit_is_found_in_short_and_long_passages():
+    dice = random.Random(6)
+    prose = lambda n: "".join(dice.choices("aeiou strnl", k=n))
+    passages = [(k, "x" + prose(size - 2) + "x") for k, size in enumerate([12, 17, 20, 25, 34, 35, 60, 79, 80, 81, 150])]
+    index = decontamination.PassageIndex(passages)
+    for item, text in passages:
+        most = int(index.edits[item])
+        for _ in range(20):
+            changed = list(text)
+            # Edits at equal distances leave the fewest common pieces.
+            for k in range(most):
+                changed[(k + 1) * len(text) // (most + 1)] = dice.choice(["#", ""])
+            assert item in [hit[0] for hit in index.search(f"{prose(90)}{''.join(changed)}{prose(90)}")]
 
 
 def test_contamination_of_odd_rows(spark):
