@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from .tables import read_source, stored
 
 # Text in a chunk, and tokens for each bucket. Both bound the memory of a worker.
-CHUNK_BYTES = 8_000_000
-BUCKET_TOKENS = 2_000_000
+CHUNK_BYTES = 6_000_000
+BUCKET_TOKENS = 1_500_000
 
 # Documents that are counted, learn the mixture weights, or are only scored.
 COUNTED, WEIGHTS, HELD_OUT = range(3)
@@ -131,6 +131,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                     if sizes[part] >= CHUNK_BYTES:
                         yield chunk(part, held[part])
                         held[part], sizes[part] = [], 0
+                        pa.default_memory_pool().release_unused()
         for part, rows in held.items():
             if rows:
                 yield chunk(part, rows)
