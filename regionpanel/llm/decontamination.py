@@ -157,7 +157,8 @@ class PassageIndex:
         places = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
         every = np.concatenate(grams or [np.empty(0, np.uint64)])
         order = np.argsort(every, kind="stable")
-        self.grams, self.owners, self.places = every[order], owners[order], places[order]
+        self.owners, self.places = owners[order], places[order]
+        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
         # A place in the table for each q-gram, and at least seven free ones.
         bits = max(16, len(self.grams).bit_length() + 3)
         self.shift = np.uint64(64 - bits)
@@ -170,9 +171,9 @@ class PassageIndex:
         at = np.flatnonzero(self.table[grams >> self.shift])
         if not len(at):
             return np.empty(0, np.int64)
-        low = np.searchsorted(self.grams, grams[at], "left")
-        counts = np.searchsorted(self.grams, grams[at], "right") - low
-        at, low, counts = at[counts > 0], low[counts > 0], counts[counts > 0]
+        known = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
+        held = self.grams[known] == grams[at]
+        at, low, counts = at[held], self.first[known[held]], self.count[known[held]]
         if not len(at):
             return np.empty(0, np.int64)
         entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -181,8 +182,18 @@ class PassageIndex:
         diagonal = np.repeat(at, counts) - self.places[entry] + (1 << 20)
         # A diagonal lies in two bands of twice the width that edits can shift it by.
         band = np.concatenate([diagonal // width, diagonal // width - 1])
-        keys, shared = np.unique(np.concatenate([owner, owner]) * (1 << 42) + band, return_counts=True)
-        return keys[shared >= self.needed[keys >> 42]]
+        in_band = np.concatenate([owner, owner]) * (1 << 42) + band
+        keys, shared = np.unique(in_band, return_counts=True)
+        keys = keys[shared >= self.needed[keys >> 42]]
+        # Common q-grams meet many times in a band, but each place of text and passage counts once.
+        for place in (self.places[entry], np.repeat(at, counts)):
+            if not len(keys):
+                break
+            of_key = np.searchsorted(keys, in_band)
+            held = keys[np.minimum(of_key, len(keys) - 1)] == in_band
+            pairs = np.unique(of_key[held] << 32 | np.concatenate([place, place])[held])
+            keys = keys[np.bincount(pairs >> 32, minlength=len(keys)) >= self.needed[keys >> 42]]
+        return keys
 
     def _place(self, key: int) -> tuple[int, int, int]:
         """A candidate's passage, and the start and end of its window."""
