@@ -36,15 +36,15 @@ NEVER_ASIDE = ARTICLE | {"html", "body"}
 # Words for something else than the article. An element has such a part's name (class, id or role) if the whole name is
 # made of these words and words for layout. The doubtful ones also name chapters and boxes of articles.
 _SURE = re.compile(
-    r"ads?|advert\w*|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|modal|newsletter|popup|promo|repl(?:y|ies)|"
-    r"respond|sidebar|signup|sponsor\w*|subscribe"
+    r"ads?|adsbygoogle|advert\w*|alerts?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|modal|newsletter|"
+    r"notices?|popup|promo|repl(?:y|ies)|respond|sidebar|signup|sponsor\w*|subscribe"
 )
 _DOUBTFUL = re.compile(
     r"banner|breadcrumbs?|masthead|menu|nav|navbar|navigation|related|search|share|sharing|social|toolbar|widgets?"
 )
 _LAYOUT = re.compile(
     r"area|articles?|bar|block|body|bottom|box|buttons?|column|container|content|form|global|header|icons?|inner|items?|left|links?|list|"
-    r"main|media|notices?|outer|page|panel|posts?|primary|right|secondary|section|site|stories|text|thread|title|top|wrap|wrapper|[0-9]+(?:x[0-9]+)?|"
+    r"main|media|outer|page|panel|posts?|primary|right|secondary|section|site|slot|stories|text|thread|title|top|unit|wrap|wrapper|[0-9]+(?:x[0-9]+)?|"
 )
 _NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _TAG = re.compile(

@@ -117,6 +117,17 @@ def _written(fp: Column) -> Column:
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, fp, root, component_id`` of each row; ``root`` is the same for all members of a group."""
+    marked = stored(docs.select("doc_id", _fingerprints(shingle_words).alias("fp")), "fingerprints")
+    first = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    roots = components(linked_fingerprints(first.select("fp"))).withColumnRenamed("node", "fp")
+    rooted = first.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    of_print = stored(rooted.join(lowest, "root").select("fp", "root", "component_id"), "fingerprint_components")
+    return marked.join(of_print, "fp").select("doc_id", "fp", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``docs`` (``doc_id, text``).
 
@@ -125,32 +136,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     stay; rows without an id are grouped too, and get a null component if no member has an id. Other
     columns are not read.
     """
-    marked = stored(docs.select("doc_id", _fingerprints(shingle_words).alias("fp")), "fingerprints")
-    first = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    roots = components(linked_fingerprints(first.select("fp"))).withColumnRenamed("node", "fp")
-    rooted = first.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = stored(rooted.join(lowest, "root").select("fp", "component_id"), "fingerprint_components")
-    return marked.join(of_print, "fp").select("doc_id", _written(F.col("fp")).alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words).select("doc_id", _written(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id.
 
-    All columns stay as they are. Of rows with the same id one stays that is no copy of another document. Rows without an id all stay, as
-    nothing tells them apart.
+    All columns stay as they are. Different texts that share an id are different documents, so each of them can
+    stay. Rows without an id are only compared with each other: of each group of them one stays.
     """
-    groups = stored(near_duplicates(docs, shingle_words).where("doc_id is not null"), "near_duplicates")
-    copies = groups.where("doc_id != component_id").select("doc_id", F.col("fingerprint").alias("_fingerprint")).distinct()
+    groups = stored(_grouped(docs, shingle_words), "near_duplicates")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    kept = docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(*columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*columns)
     if repeated.isEmpty():
         return kept
-    # Rows with the same id can have different texts, so their fingerprints tell which are copies.
-    marked = docs.join(repeated, "doc_id", "left_semi").withColumn("_fingerprint", _written(_fingerprints(shingle_words)))
-    originals = marked.join(copies, ["doc_id", "_fingerprint"], "left_anti").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*columns).unionAll(originals.select(*columns))
+    # An id doesn't tell these rows apart, but id and fingerprint do.
+    first = groups.groupBy("root", F.col("doc_id").isNull()).agg(F.min(F.struct("doc_id", "fp")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_first_id"), F.col("first.fp").alias("_first_fp"))
+    known = repeated.where("doc_id is not null")
+    marked = docs.join(known, "doc_id", "left_semi").select(*columns).unionAll(docs.where("doc_id is null").select(*columns))
+    marked = marked.withColumn("_fingerprint", _fingerprints(shingle_words))
+    same = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_fingerprint") == F.col("_first_fp"))
+    originals = marked.join(first, same, "left_semi").dropDuplicates(["doc_id", "_fingerprint"])
+    return kept.where("doc_id is not null").join(known, "doc_id", "left_anti").select(*columns).unionAll(originals.select(*columns))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -86,6 +86,15 @@ def test_copies_with_a_shared_id_leave_the_other_text(spark):
     assert got == sorted([(1, first), (5, other), (None, first)], key=repr)
 
 
+def test_different_texts_with_one_id_stay_and_equal_ones_without_an_id_leave_one(spark):
+    texts = ["the first text has words of its own", "nothing like that stands in here at all", "a third one on yet another matter"]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (7, texts[2]), (9, texts[2]), *[(None, t) for t in texts for _ in range(2)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(5, texts[0]), (5, texts[1]), (7, texts[2]), *[(None, t) for t in texts]], key=repr)
+    for parts in (1, 4):
+        assert sorted(map(tuple, simhash.without_near_duplicates(docs.repartition(parts)).collect()), key=repr) == want
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
