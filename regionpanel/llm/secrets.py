@@ -4,10 +4,10 @@ Patterns find assignments to names such as ``password``, access keys and long he
 other run of letters and digits is compared under two Markov models of characters, one of random
 strings and one of ordinary words, identifiers, numbers and paths. It counts as a secret if the first is so
 much more likely that chance doesn't explain it, however short it is. Both models are counts of character
-pairs in labelled samples: digests in common notations, and words of the collection itself.
+pairs: in digests in common notations, and in all words of the collection itself.
 
 Slashes stand in keys and in paths. So a run is read in the pieces between them, and ends at a piece that is
-clearly ordinary.
+clearly ordinary. It also ends where a credential of a known form begins, and the next run begins after it.
 
 Everything runs as DataFrame expressions.
 """
@@ -23,12 +23,16 @@ from .tables import read_source
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-RANDOM = r"[A-Za-z0-9+/_=-]{8,}"
+
+# Where a run of letters and digits ends: at a credential of a known form. Matches that are none hold a run in group 1.
+_KNOWN = rf"{ASSIGN}|{ACCESS}|{HEX}".replace("(password", "(?:password").replace("([A-Za", "(?:[A-Za")
+RUNS = rf"{_KNOWN}|((?:(?!{_KNOWN})[A-Za-z0-9+/_=-]){{8,}}+)"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 6
 
-# Labelled samples: documents that ordinary words are taken from, chosen by a hash of their id, and digests.
-SAMPLE_ROWS = 5_000
+# Numbers, dates and digests that the models are fitted on, and how many words of the collection weigh as much as one.
+SAMPLES = 5_000
+WORDS_PER_SAMPLE = 100
 
 # Logarithm of the likelihood ratio that makes a string a secret.
 LEAST_EVIDENCE = 14.0
@@ -45,74 +49,78 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running_sums(numbers: Column) -> Column:
+    """The sums of the first 1, 2, 3... of ``numbers``: each pass adds the sum that ends twice as far before."""
+    passes = lambda sums: F.sequence(F.lit(0), F.ceil(F.log2(F.size(sums))).cast("int"))
+    steps = lambda sums: F.transform(passes(sums), lambda k: F.pow(F.lit(2), k).cast("int"))
+    add = lambda sums, step: F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - step), F.lit(0)))
+    return _let(numbers, lambda first: F.aggregate(steps(first), first, add))
+
+
 def matches(text: Column, pattern: str, value_group: int = 0) -> Column:
     """All matches of ``pattern`` from left to right: an array of ``start, end, value``.
 
     Splitting at the pattern gives the gaps between matches, whose lengths give the places.
     """
-    empty = F.array().cast("array<struct<start: int, end: int, value: string>>")
-    whole, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-    steps = F.arrays_zip(F.transform(F.split(text, pattern), lambda gap: F.length(gap)).alias("gap"), whole.alias("whole"), values.alias("value"))
 
-    def add(sofar: Column, step: Column) -> Column:
-        start = sofar["at"] + step["gap"]
-        end = start + F.length(step["whole"])
-        found = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(sofar["found"], F.array(found)).alias("found"))
+    def placed(whole: Column) -> Column:
+        sizes = F.transform(whole, lambda w: F.length(w))
+        gaps = F.transform(F.slice(F.split(text, pattern), F.lit(1), F.size(whole)), lambda gap: F.length(gap))
+        ends = running_sums(F.zip_with(gaps, sizes, lambda gap, size: gap + size))
+        value = (lambda w: F.regexp_extract(w, pattern, value_group)) if value_group else (lambda w: w)
+        return F.zip_with(whole, ends, lambda w, end: F.struct((end - F.length(w)).alias("start"), end.alias("end"), value(w).alias("value")))
+
+    none = F.array().cast("array<struct<start: int, end: int, value: string>>")
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda whole: F.when(F.size(whole) > 0, placed(whole)).otherwise(none))
+
 
-    ended = F.filter(steps, lambda step: step["whole"].isNotNull())
-    found = F.aggregate(ended, F.struct(F.lit(0).alias("at"), empty.alias("found")), add)["found"]
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+def _codes(string: Column) -> Column:
+    return F.transform(F.split(string, ""), lambda c: F.ascii(c) - _FIRST)
 
 
-def _pair(string: Column, i: Column) -> Column:
-    code = lambda k: F.ascii(F.substring(string, k, F.lit(1))) - _FIRST
-    return code(i) * _SYMBOLS + code(i + 1)
+def _pairs(codes: Column) -> Column:
+    """The numbers of all pairs of neighbouring characters."""
+    return F.transform(F.slice(codes, F.lit(1), F.size(codes) - 1), lambda code, i: code * _SYMBOLS + F.get(codes, i + 1))
 
 
-def pair_evidence(docs: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
+def pair_evidence(docs: DataFrame, samples: int = SAMPLES) -> np.ndarray:
     """For each pair of characters, how much likelier it is in random strings than in ordinary words (log).
 
-    Digests of numbers, written in hexadecimal and in base 64, are the random strings; runs of letters in
-    sampled documents, alone, in capitals and written together as names, numbered names and paths, are the
-    ordinary ones, and so are numbers and dates.
+    Digests of numbers, written in hexadecimal and in base 64, are the random strings. All runs of letters in
+    ``docs``, alone, in capitals and as parts of names, numbered names and paths, are the ordinary ones, and so
+    are numbers and dates.
     """
-    place = F.xxhash64("doc_id")
-    # The ids alone decide, so no task gathers texts.
-    last = docs.where("doc_id is not null").select(place.alias("place")).orderBy("place").limit(rows).agg(F.max("place")).first()[0]
-    sample = docs.where("doc_id is not null").where(place <= F.lit(last)).select("text")
-    words = F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))
-    joined = lambda names, between: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)), F.lit(3)), lambda i: F.array_join(F.slice(names, i, 3), between)
-    )
-    # Names such as "numberOfWords" are words written together, and "part12" has a number.
-    named = sample.select(words.alias("words"), F.transform(words, F.initcap).alias("names"))
-    numbered = F.transform("words", lambda word, i: F.concat(word, F.pmod(F.xxhash64(word, i), F.lit(100)).cast("string"), word))
-    capitals = joined(F.transform("words", F.upper), "_")
-    forms = F.concat("words", capitals, joined(F.col("names"), ""), joined(F.col("words"), "/"), numbered)
-    ordinary = named.select(F.explode(forms).alias("s")).where("length(s) > 1")
+    numbered = docs.sparkSession.range(samples)
     day = F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).cast("string")
     number = F.abs(F.xxhash64("id")).cast("string")
     numbers = F.array(day, F.regexp_replace(day, "-", "/"), number, F.regexp_replace(number, "([0-9]{4})", "$1-"))
-    ordinary = ordinary.unionAll(docs.sparkSession.range(rows).select(F.explode(numbers).alias("s")))
     digest = F.sha2(F.col("id").cast("string"), 256)
     plain = F.base64(F.unhex(digest))
-    forms = F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, F.translate(plain, "+/", "-_"))
-    random = docs.sparkSession.range(rows).select(F.explode(forms).alias("s"))
-    counts = np.full((2, _SYMBOLS, _SYMBOLS), 0.5)
-    for kind, strings in enumerate([ordinary, random]):
-        places = F.explode(F.transform(F.sequence(F.lit(1), F.length("s") - 1), lambda i: _pair(F.col("s"), i)))
-        for row in strings.select(places.alias("pair")).groupBy("pair").count().collect():
-            counts[kind, row.pair // _SYMBOLS, row.pair % _SYMBOLS] += row["count"]
-    shares = np.log(counts / counts.sum(axis=2, keepdims=True))
+    digests = F.array(digest, F.upper(F.substring(digest, 1, 32)), plain, F.translate(plain, "+/", "-_"))
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("w")).groupBy("w").agg(F.count("*").alias("n"))
+    # The first letter of the next word stands after each form: "number" is written "NumberN", "NUMBER_N", "number/n" and "number12n".
+    first = F.substring("w", 1, 1)
+    name = F.concat(F.upper(first), F.expr("substring(w, 2)"))
+    capitals = F.concat(F.upper("w"), F.lit("_"), F.upper(first))
+    digits = F.pmod(F.xxhash64("w"), F.lit(100)).cast("string")
+    forms = F.array("w", capitals, F.concat(name, F.upper(first)), F.concat("w", F.lit("/"), first), F.concat("w", digits, first))
+
+    def counted(strings: DataFrame) -> np.ndarray:
+        counts = np.zeros(_SYMBOLS * _SYMBOLS)
+        for row in strings.select(F.explode(_let(_codes(F.col("s")), _pairs)).alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+            counts[row.pair] = row.n
+        return counts.reshape(_SYMBOLS, _SYMBOLS)
+
+    of_words = counted(words.select(F.explode(forms).alias("s"), "n"))
+    of_numbers, random = (counted(numbered.select(F.explode(strings).alias("s"), F.lit(1).alias("n"))) for strings in (numbers, digests))
+    scale = of_numbers.sum() * WORDS_PER_SAMPLE / max(of_words.sum(), 1)
+    shares = [np.log((n + 0.5) / (n + 0.5).sum(axis=1, keepdims=True)) for n in (of_words * scale + of_numbers, random)]
     return (shares[1] - shares[0]).ravel()
 
 
 def evidence(string: Column, pairs: Column) -> Column:
     """Sum of ``pairs`` over the pairs of neighbouring characters of ``string``."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(pairs, _pair(string, i))
-    )
+    return F.aggregate(_let(_codes(string), _pairs), F.lit(0.0), lambda sum_, pair: sum_ + F.get(pairs, pair))
 
 
 def random_parts(run: Column, pairs: Column) -> Column:
@@ -154,7 +162,8 @@ def secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, counts and places of the secrets in each row of ``docs`` (``doc_id, text``).
 
     ``spans`` lists ``kind:start:end`` in characters, the end exclusive, in order of their start.
-    ``base_sha256`` is a digest of the list without random strings, which never overlap the others. A null
+    ``base_sha256`` is a digest of the list without random strings, which never overlap the others: what stands
+    before and after a credential of a known form is read on its own. A null
     text counts as empty. Repeated rows and rows without an id stay; other columns are not read.
     """
     pairs = F.lit(pair_evidence(docs))
@@ -162,12 +171,13 @@ def secrets(docs: DataFrame) -> DataFrame:
     assigned = F.filter(matches(F.col("_text"), ASSIGN, 2), lambda m: F.length(m["value"]) >= LEAST_VALUE)
     may_assign = F.col("_text").contains("=") | F.col("_text").contains(":")
     none = F.array().cast("array<struct<start: int, end: int, value: string>>")
+    runs = F.filter(matches(F.col("_text"), RUNS, 1), lambda run: run["value"] != "")
     found = docs.select("doc_id", text.alias("_text")).select(
         "doc_id",
         _spans(F.when(may_assign, assigned).otherwise(none), 0).alias("assign"),
         _spans(matches(F.col("_text"), ACCESS), 1).alias("access"),
         _spans(matches(F.col("_text"), HEX), 2).alias("hex"),
-        _spans(F.flatten(F.transform(matches(F.col("_text"), RANDOM), lambda m: random_parts(m, pairs))), 3).alias("random"),
+        _spans(F.flatten(F.transform(runs, lambda run: random_parts(run, pairs))), 3).alias("random"),
     )
     found = found.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
     new = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
