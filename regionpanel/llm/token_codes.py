@@ -203,7 +203,8 @@ def write_token_codes(docs: DataFrame, tokenizer: bytes, end_id: int = 2) -> Dat
     order = ["doc_id", "tie"]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     segments = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(encode, SEGMENT_SCHEMA)
-    return stored(segments, "token_codes")
+    # Compressed pages would have to be decoded before any id in them.
+    return stored(segments, "token_codes", "uncompressed")
 
 
 def segment_starts(table: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,8 @@ def test_written_ids_in_order(spark, monkeypatch):
     data = tokenizer_file("byte_bpe_50k.json")
     words, docs = token_codes.WordIds(data), odd_docs(spark)
     table = token_codes.write_token_codes(docs, data)
+    groups = [pq.ParquetFile(unquote(urlparse(file).path)).metadata.row_group(0) for file in table.inputFiles()]
+    assert {group.column(k).compression for group in groups for k in range(group.num_columns)} == {"UNCOMPRESSED"}
     rows = sorted(token_codes.read_documents(table).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [None, 1, 3, 5, 5, 7, 7]
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:k]) for k in range(len(rows))]
