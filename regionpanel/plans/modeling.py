@@ -1,14 +1,13 @@
 """Revenue models: hold-out split, scaling, least squares, random forest and scoring.
 
 The model set (county-years with revenue) is split by year: one year is held out as the test set
-and every other year trains. Both models fit the seven unscaled features with MLlib, so the fits
-are distributed jobs; the split frame is checkpointed to the session's checkpoint folder first, so
+and every other year trains. Both models fit the seven unscaled features, least squares with MLlib and
+the random forest with ``operators.forest``, so the fits are distributed jobs; the split frame is checkpointed to the session's checkpoint folder first, so
 every pass of a fit reads it back instead of recomputing the panel.
 """
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -17,19 +16,22 @@ import numpy as np
 from pyspark import inheritable_thread_target
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import storage
+from ..operators.forest import Forest, times_drawn
 from ..operators.relational import distinct_values
 from ..sources.catalog import load
+from ..storage import frozen
 from .panel import FEATURES, KEYS, LABEL, market_features_job, model_set
 
 TEST_YEAR = 2018
 TREES = 200
-SEED = 42
-# MLlib caps tree depth at 30; with one row per leaf allowed, the trees grow until pure.
+# Forests with different seeds draw different samples.
+SEED = 0
+# With one row per leaf allowed, the trees nearly always end pure before this depth.
 MAX_DEPTH = 30
 # Values of a feature that a split can tell apart; further ones share a bin.
 MAX_BINS = 256
@@ -77,12 +79,6 @@ def assembled(df: DataFrame) -> DataFrame:
     )
 
 
-def frozen(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, so fits do not recompute its lineage."""
-    storage.storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fit_linear(train: DataFrame):
     """Ordinary least squares with an intercept, no penalty, solved by the normal equations."""
     lr = LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted",
@@ -90,22 +86,12 @@ def fit_linear(train: DataFrame):
     return lr.fit(assembled(train))
 
 
-def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_bins: int = MAX_BINS):
-    """Random forest regression considering every feature at each split.
+def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_bins: int = MAX_BINS) -> Forest:
+    """Random forest regression considering every feature at each split, with trees that grow until pure.
 
     Splits are exact while no feature has more than ``max_bins`` distinct training values.
-
-    The trees grow deep, so each row's current node is cached between levels (periodically
-    checkpointed to the session's checkpoint folder) instead of re-walking every tree per level.
     """
-    storage.storage_root(train.sparkSession)
-    rf = RandomForestRegressor(
-        featuresCol="features", labelCol="label", predictionCol="predicted", numTrees=trees,
-        seed=seed, featureSubsetStrategy="all", maxDepth=MAX_DEPTH, maxBins=max_bins,
-        minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
-        cacheNodeIds=True, checkpointInterval=10,
-    )
-    return rf.fit(assembled(train))
+    return Forest(train, FEATURES, LABEL, KEYS, trees, MAX_DEPTH, max_bins, seed)
 
 
 def _train(split_df: DataFrame) -> DataFrame:
@@ -185,13 +171,6 @@ def forest_cv_score(split_df: DataFrame, folds: int = FOLDS, trees: int = TREES)
 SAMPLE_GAP = 4.0
 
 
-def _times_drawn(key: list, rows_per_draw: int = 8) -> "F.Column":
-    """How often a sample with replacement, as large as the table, holds a row: a Poisson number from a hash of ``key``."""
-    share = F.pmod(F.xxhash64(*key), F.lit(1 << 40)) / float(1 << 40)
-    ends = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(rows_per_draw)])
-    return reduce(lambda n, end: n + (share >= float(end)).cast("int"), ends, F.lit(0))
-
-
 def forest_oob_score(split_df: DataFrame, trees: int = TREES) -> DataFrame:
     """Each training row with the mean estimate of the trees that never saw it, and the R squared of these estimates.
 
@@ -208,7 +187,7 @@ def forest_oob_score(split_df: DataFrame, trees: int = TREES) -> DataFrame:
         return split_df.sparkSession.createDataFrame([], empty)
     spread = (high - low) or 1.0
     drawn = train.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
-        "weight", _times_drawn([*KEYS, "copy", "sample"]).cast("double")
+        "weight", times_drawn([*KEYS, "copy", "sample"]).cast("double")
     )
     vectors = VectorAssembler(inputCols=["sample", *FEATURES], outputCol="features").transform(drawn)
     moved = vectors.withColumn("label", (F.col(LABEL) - low) / spread + F.col("sample") * SAMPLE_GAP)
@@ -233,7 +212,7 @@ def forest_oob_score(split_df: DataFrame, trees: int = TREES) -> DataFrame:
 def feature_importances(split_df: DataFrame, trees: int = TREES) -> DataFrame:
     """One importance per feature from the forest fitted on training rows, largest first."""
     model = fit_forest(_train(split_df), trees)
-    pairs = sorted(zip(FEATURES, model.featureImportances.toArray()), key=lambda p: (-p[1], p[0]))
+    pairs = sorted(zip(FEATURES, model.importances), key=lambda p: (-p[1], p[0]))
     rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(pairs)]
     return split_df.sparkSession.createDataFrame(rows, "rank int, feature string, importance double")
 
