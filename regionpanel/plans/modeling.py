@@ -16,12 +16,12 @@ import numpy as np
 from pyspark import inheritable_thread_target
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import storage
-from ..operators.forest import Forest, times_drawn
+from ..operators.forest import Forest
 from ..operators.relational import distinct_values
 from ..sources.catalog import load
 from ..storage import frozen
@@ -167,39 +167,23 @@ def forest_cv_score(split_df: DataFrame, folds: int = FOLDS, trees: int = TREES)
     return r_squared(out_of_fold).select(F.lit(folds).alias("folds"), "rows", "r2")
 
 
-# Distance of the labels of neighbouring samples, in ranges of the label.
-SAMPLE_GAP = 4.0
-
-
 def forest_oob_score(split_df: DataFrame, trees: int = TREES) -> DataFrame:
     """Each training row with the mean estimate of the trees that never saw it, and the R squared of these estimates.
 
-    How often a tree's sample holds a row comes from a hash of both, so the trees that lack it are known. All
-    trees are fitted at once, as one tree with the sample's number as a further feature: the labels of each
-    sample are moved so far from those of the others that the first splits part the samples, and below them
-    each sample grows a tree of its own. ``predicted`` is null for a row that every sample holds.
+    How often a tree's sample holds a row comes from a hash of both, so the trees that lack it are known.
+    ``predicted`` is null for a row that every sample holds.
     """
-    order = Window.partitionBy(*KEYS).orderBy(*FEATURES, LABEL)
-    train = frozen(_train(split_df).withColumn("copy", F.row_number().over(order)))
-    low, high = train.agg(F.min(LABEL).cast("double"), F.max(LABEL).cast("double")).first()
-    empty = "county string, year int, actual double, unseen_trees int, predicted double, r2 double"
-    if low is None:
+    train = _train(split_df)
+    if train.isEmpty():
+        empty = "county string, year int, actual double, unseen_trees int, predicted double, r2 double"
         return split_df.sparkSession.createDataFrame([], empty)
-    spread = (high - low) or 1.0
-    drawn = train.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn(
-        "weight", times_drawn([*KEYS, "copy", "sample"]).cast("double")
-    )
-    vectors = VectorAssembler(inputCols=["sample", *FEATURES], outputCol="features").transform(drawn)
-    moved = vectors.withColumn("label", (F.col(LABEL) - low) / spread + F.col("sample") * SAMPLE_GAP)
-    model = DecisionTreeRegressor(
-        maxDepth=MAX_DEPTH, maxBins=max(MAX_BINS, trees + 1), minInstancesPerNode=1, weightCol="weight", seed=SEED,
-        predictionCol="moved", cacheNodeIds=True, checkpointInterval=10,
-    ).fit(moved.where("weight > 0"))
-    estimate = (F.col("moved") - F.col("sample") * SAMPLE_GAP) * spread + low
-    unseen = model.transform(moved.where("weight = 0")).groupBy(*KEYS, "copy").agg(
-        F.count("*").cast("int").alias("unseen_trees"), F.avg(F.greatest(F.lit(low), F.least(F.lit(high), estimate))).alias("predicted")
+    forest = fit_forest(train, trees)
+    low, high = forest.train.agg(F.min(LABEL).cast("double"), F.max(LABEL).cast("double")).first()
+    row = [*KEYS, "copy"]
+    unseen = forest.estimates(forest.sampled().where("weight = 0"), row).groupBy(*row).agg(
+        F.count("*").cast("int").alias("unseen_trees"), F.greatest(F.lit(low), F.least(F.lit(high), F.avg("estimate"))).alias("predicted")
     )
-    scored = frozen(train.join(unseen, [*KEYS, "copy"], "left").select(
+    scored = frozen(forest.train.join(unseen, row, "left").select(
         *KEYS, F.col(LABEL).cast("double").alias("actual"), F.coalesce("unseen_trees", F.lit(0)).alias("unseen_trees"), "predicted"
     ))
     known = scored.where("predicted is not null")
