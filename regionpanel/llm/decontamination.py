@@ -6,6 +6,9 @@ its substrings of q characters (q-grams) with that place, and their distances be
 that each such place lies whole in one of them. Bands that reach the bound are verified by an alignment
 that only looks at the diagonals around them.
 
+Ordinary texts share many q-grams with any passage. So those of a passage that don't overlap are looked up first: an
+edit changes one of them at most. Only passages that keep enough of them in a band have all their q-grams counted.
+
 A text can also quote a part of a long passage. So such passages are searched as overlapping pieces too, each
 with edits of its own.
 
@@ -132,6 +135,31 @@ def edits_within(passage: np.ndarray, window: np.ndarray, most: int) -> tuple[in
     return (int(cost[end]), int(start[end]), end) if cost[end] <= most else None
 
 
+class Grams:
+    """Q-grams of passages with their owners and places, sorted so that those of a text are found among them."""
+
+    def __init__(self, grams: np.ndarray, owners: np.ndarray, places: np.ndarray):
+        order = np.argsort(grams, kind="stable")
+        every, self.owners, self.places = grams[order], owners[order], places[order]
+        self.first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+        self.count = np.diff(self.first, append=len(every))
+        self.grams = every[self.first]
+        # A place in the table for each q-gram, and at least seven free ones.
+        bits = max(16, len(self.grams).bit_length() + 3)
+        self.shift = np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, bool)
+        self.table[self.grams >> self.shift] = True
+
+    def shared(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, place in the passage and place in the text of each q-gram that ``text`` holds too."""
+        at = np.flatnonzero(self.table[text >> self.shift])
+        known = np.minimum(np.searchsorted(self.grams, text[at]), len(self.grams) - 1)
+        held = self.grams[known] == text[at]
+        at, low, counts = at[held], self.first[known[held]], self.count[known[held]]
+        entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return self.owners[entry], self.places[entry], np.repeat(at, counts)
+
+
 class PassageIndex:
     """The q-grams of a block of passages and of their pieces."""
 
@@ -153,40 +181,48 @@ class PassageIndex:
         self.edits = np.minimum(np.floor(sizes * edit_rate), (sizes - Q) // Q).astype(np.int64)
         self.needed = sizes - Q + 1 - Q * self.edits
         grams = [grams_of(codes) for codes in self.codes]
-        owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        places = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])
-        every = np.concatenate(grams or [np.empty(0, np.uint64)])
-        order = np.argsort(every, kind="stable")
-        self.owners, self.places = owners[order], places[order]
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
-        # A place in the table for each q-gram, and at least seven free ones.
-        bits = max(16, len(self.grams).bit_length() + 3)
-        self.shift = np.uint64(64 - bits)
-        self.table = np.zeros(1 << bits, bool)
-        self.table[self.grams >> self.shift] = True
+        counts = np.array([len(g) for g in grams], np.int64)
+        self.ends = np.cumsum(counts)
+        self.grams = np.concatenate(grams or [np.empty(0, np.uint64)])
+        self.owners = np.repeat(np.arange(len(grams)), counts)
+        self.places = np.arange(len(self.grams)) - np.repeat(self.ends - counts, counts)
+        # Q-grams at every Q-th place don't overlap. Of the first places that leave room for as many, the one with the rarest.
+        _, same, common = np.unique(self.grams, return_inverse=True, return_counts=True)
+        start = self.places % Q
+        meets = np.bincount(self.owners * Q + start, common[same], len(grams) * Q).reshape(-1, Q)
+        rarest = np.where(np.arange(Q) > sizes[:, None] % Q, np.inf, meets).argmin(axis=1)
+        apart = start == rarest[self.owners]
+        self.apart = Grams(self.grams[apart], self.owners[apart], self.places[apart])
+        self.needed_apart = sizes // Q - self.edits
+
+    def _bands(self, owner: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Passage and band of diagonals of shared q-grams, as one number each; first their upper bands, then the lower."""
+        width = self.edits[owner] + 1
+        band = (at - place + (1 << 20)) // width
+        # A diagonal lies in two bands of twice the width that edits can shift it by.
+        upper = owner * (1 << 42) + band
+        return np.concatenate([upper, upper - 1])
+
+    def _likely(self, grams: np.ndarray) -> np.ndarray:
+        """Passages that keep enough of their q-grams that don't overlap in a band; any that occurs is among them."""
+        keys, shared = np.unique(self._bands(*self.apart.shared(grams)), return_counts=True)
+        owners = keys >> 42
+        return np.unique(owners[shared >= self.needed_apart[owners]])
 
     def _candidates(self, codes: np.ndarray) -> np.ndarray:
         """Passages and bands of diagonals, as one number each, that share enough q-grams with a text."""
         grams = grams_of(codes)
-        at = np.flatnonzero(self.table[grams >> self.shift])
-        if not len(at):
-            return np.empty(0, np.int64)
-        known = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
-        held = self.grams[known] == grams[at]
-        at, low, counts = at[held], self.first[known[held]], self.count[known[held]]
-        if not len(at):
+        likely = self._likely(grams)
+        if not len(likely):
             return np.empty(0, np.int64)
-        entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        owner = self.owners[entry]
-        width = self.edits[owner] + 1
-        diagonal = np.repeat(at, counts) - self.places[entry] + (1 << 20)
-        # A diagonal lies in two bands of twice the width that edits can shift it by.
-        band = np.concatenate([diagonal // width, diagonal // width - 1])
-        in_band = np.concatenate([owner, owner]) * (1 << 42) + band
+        parts = [slice(self.ends[k - 1] if k else 0, self.ends[k]) for k in likely]
+        every = Grams(*[np.concatenate([column[part] for part in parts]) for column in (self.grams, self.owners, self.places)])
+        owner, place, at = every.shared(grams)
+        in_band = self._bands(owner, place, at)
         keys, shared = np.unique(in_band, return_counts=True)
         keys = keys[shared >= self.needed[keys >> 42]]
         # Common q-grams meet many times in a band, but each place of text and passage counts once.
-        for place in (self.places[entry], np.repeat(at, counts)):
+        for place in (place, at):
             if not len(keys):
                 break
             of_key = np.searchsorted(keys, in_band)

@@ -138,6 +138,22 @@ def test_replaced_words_and_parts_of_passages_are_found():
     assert not any(index.search(prose(400)) for _ in range(50))
 
 
+def test_common_words_alone_do_not_have_all_pieces_of_passages_counted():
+    dice = random.Random(5)
+    words = ["".join(dice.choices("aeioustrnl", k=dice.randint(3, 8))) for _ in range(300)]
+    prose = lambda n: " ".join(dice.choices(words, k=n))
+    passages = [(k, prose(40)) for k in range(60)]
+    index = decontamination.PassageIndex(passages)
+    counted = 0
+    for item, text in passages:
+        grams = decontamination.grams_of(decontamination.letters_of(prose(200)))
+        every = decontamination.Grams(index.grams, index.owners, index.places)
+        assert len(index.apart.shared(grams)[0]) < len(every.shared(grams)[0]) / 4
+        counted += len(index._likely(grams))
+        assert [hit[0] for hit in index.search(f"{prose(100)} {text} {prose(100)}")] == [item]
+    assert counted < 60 * len(index.codes) / 10
+
+
 def test_quick_alignment_agrees_with_the_full_one():
     dice = random.Random(4)
     cases = []
